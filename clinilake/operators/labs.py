@@ -136,3 +136,57 @@ def lab_statistics_report(stats: DataFrame, trend_rows: DataFrame) -> DataFrame:
         ("trend", "string"),
     ]
     return a.unionByName(b, allowMissingColumns=True).select(*[F.col(c).cast(t).alias(c) for c, t in cols])
+
+
+def value_frequencies(flagged: DataFrame, test_col: str = "test") -> DataFrame:
+    """(test, value, n, abnormal): rows per distinct value of each test.
+
+    The compact form of a lab feed that statistics can be updated from:
+    adding two frequency tables is the frequency table of both feeds.
+    """
+    return flagged.groupBy(F.col(test_col).alias("test_name"), "value").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.count_if(outside_normal()).cast("long").alias("abnormal"),
+    )
+
+
+def add_frequencies(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("test_name", "value").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("abnormal").cast("long").alias("abnormal")
+    )
+
+
+def statistics_from_frequencies(freq: DataFrame) -> DataFrame:
+    """Mean, exact median, sample std and abnormal count from value frequencies.
+
+    The median is the mean of the values at ranks floor((N-1)/2) and
+    ceil((N-1)/2), found from running counts over each test's distinct
+    values; the standard deviation is taken around the mean in a second
+    pass to avoid cancellation.
+    """
+    from pyspark.sql import Window
+
+    abnormal = freq.groupBy("test_name").agg(F.sum("abnormal").cast("long").alias("abnormal_count"))
+    vals = freq.filter(F.col("value").isNotNull())
+    moments = vals.groupBy("test_name").agg(
+        F.sum("n").alias("total"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")
+    )
+    spread = vals.join(moments, "test_name").groupBy("test_name", "total", "mean").agg(
+        F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("ss")
+    )
+    w = Window.partitionBy("test_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked_vals = vals.join(moments.select("test_name", "total"), "test_name").withColumn("cum", F.sum("n").over(w))
+    k_lo = F.floor((F.col("total") - 1) / 2)
+    k_hi = F.ceil((F.col("total") - 1) / 2)
+    prev = F.col("cum") - F.col("n")
+    med = ranked_vals.groupBy("test_name").agg(
+        F.max(F.when((prev <= k_lo) & (k_lo < F.col("cum")), F.col("value"))).alias("lo_v"),
+        F.max(F.when((prev <= k_hi) & (k_hi < F.col("cum")), F.col("value"))).alias("hi_v"),
+    )
+    stats = spread.join(med, "test_name").select(
+        "test_name",
+        "mean",
+        ((F.col("lo_v") + F.col("hi_v")) / 2).alias("median"),
+        F.when(F.col("total") > 1, F.sqrt(F.col("ss") / (F.col("total") - 1))).alias("std"),
+    )
+    return abnormal.join(stats, "test_name", "left").select("test_name", "mean", "median", "std", "abnormal_count")

@@ -189,18 +189,21 @@ class DatasetCatalog:
         return spark.createDataFrame(self.rows, self.REPORT_SCHEMA)
 
 
-def load_datasets(spark: SparkSession, folder: str, count_rows: bool = True) -> DatasetCatalog:
+def load_datasets(
+    spark: SparkSession, folder: str, count_rows: bool = True, names: tuple[str, ...] | None = None
+) -> DatasetCatalog:
     """One lazy scan per CSV, JSON or Parquet file at the top of ``folder``.
 
     Other extensions are skipped. A file that cannot be read is reported
     with its error instead of failing the run; when two files give the
     same dataset name, both are reported as errors and neither is loaded.
     The scans keep the schema they resolved, so later jobs skip inference.
+    With ``names``, only those datasets are considered.
     """
     files = [
         (name, path, file_format(name))
         for name, path, _ in list_top_level_files(spark, folder)
-        if file_format(name) in READABLE_FORMATS
+        if file_format(name) in READABLE_FORMATS and (names is None or dataset_name(name) in names)
     ]
     names: dict[str, int] = {}
     for name, _, _ in files:
