@@ -46,16 +46,21 @@ def scan_csv(
     schema: T.StructType | str | None = None,
     multi_line: bool = True,
     na_tokens: tuple[str, ...] = CSV_NA_TOKENS,
+    timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 ) -> DataFrame:
     """Read CSV with a header; fields equal to a missing-value token become NULL.
 
-    Quoted fields may hold commas, doubled quotes and line breaks. With no
-    schema, types are inferred. Only text columns can hold the tokens.
+    Quoted fields may hold commas, doubled quotes and line breaks; outer
+    spaces are kept. With no schema, types are inferred. Only text columns
+    can hold the tokens.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", timestamp_format)
         .option("mode", "PERMISSIVE")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)

@@ -65,12 +65,12 @@ def _norm_value(v, digits: int = 9):
         if math.isnan(v):
             return None
         return float(f"{v:.{digits}g}")
+    if hasattr(v, "asDict"):
+        return _norm_value(v.asDict(), digits)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, date):
