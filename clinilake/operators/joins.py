@@ -38,17 +38,77 @@ def left_join_suffix(left: DataFrame, right: DataFrame, key: str, suffix: str) -
     )
 
 
-def wide_join(master: DataFrame, events: Sequence[tuple[DataFrame, str]], key: str = "patient_id") -> DataFrame:
-    """Chain ``left_join_suffix`` from the master through each event table.
-
-    Each patient yields the product of max(1, n) over the tables, so this
-    table is the largest output of the lake; it is written, never cached
-    or aggregated from.
+# Wide-table rows one task should produce at most for a single patient;
+# patients above it are split over several salt buckets.
+WIDE_ROWS_PER_TASK = 250_000
+
+
+def _slots(events: DataFrame, master_ids: DataFrame, key: str) -> DataFrame:
+    """Event rows plus one all-NULL row for each master id without events."""
+    missing = master_ids.join(events.select(key).distinct(), key, "left_anti")
+    return events.unionByName(missing, allowMissingColumns=True)
+
+
+def wide_join(
+    master: DataFrame,
+    events: Sequence[tuple[DataFrame, str]],
+    key: str = "patient_id",
+    rows_per_task: int = WIDE_ROWS_PER_TASK,
+) -> DataFrame:
+    """Every master row combined with every row of each event table.
+
+    The same rows as a chain of left joins (a table with no match gives
+    one all-NULL slot; events with no master row are dropped; colliding
+    right-side names get the table's suffix), computed skew-safely:
+
+    * each event table gains NULL slots for master ids it lacks, so all
+      joins are inner equi-joins on one key and share one partitioning;
+    * a patient whose output exceeds ``rows_per_task`` rows is split into
+      salt buckets: its rows of the first table are spread over the
+      buckets by a hash, and its master row and other tables' rows are
+      replicated per bucket. No task builds more than about
+      ``rows_per_task`` rows of one patient, however hot.
+
+    The output is the largest table of the lake; write it, never cache it.
     """
-    out = master
+    ids = master.select(key)
+    prepared = []
+    taken = set(master.columns)
     for df, suffix in events:
-        out = left_join_suffix(out, df, key, suffix)
-    return out
+        renamed = df.select(
+            *[F.col(f"`{c}`").alias(c if c == key or c not in taken else f"{c}{suffix}") for c in df.columns]
+        )
+        taken |= set(renamed.columns)
+        prepared.append(renamed)
+
+    counts = event_counts(master, [(df, f"__n{i}") for i, df in enumerate(prepared)], key)
+    hot = counts.filter(F.col("wide_rows") > rows_per_task).select(
+        key,
+        F.least(
+            F.greatest(F.col("__n0"), F.lit(1)),
+            F.ceil(F.col("wide_rows") / F.lit(rows_per_task)),
+        ).cast("int").alias("__salts"),
+    )
+    # The hot list is an aggregate whose size is only known at run time;
+    # adaptive execution measures it and broadcasts it when it is small.
+
+    def salted_copies(df: DataFrame) -> DataFrame:
+        with_salts = df.join(hot, key, "left")
+        n = F.coalesce(F.col("__salts"), F.lit(1))
+        return with_salts.withColumn("__salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("__salts")
+
+    def salted_spread(df: DataFrame, cols: list[str]) -> DataFrame:
+        with_salts = df.join(hot, key, "left")
+        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.coalesce(F.col("__salts"), F.lit(1)).cast("long"))
+        return with_salts.withColumn("__salt", bucket.cast("int")).drop("__salts")
+
+    out = salted_copies(master)
+    for i, df in enumerate(prepared):
+        slots = _slots(df, ids, key)
+        side = salted_spread(slots, df.columns) if i == 0 else salted_copies(slots)
+        out = out.join(side, [key, "__salt"], "inner")
+    cols = list(master.columns) + [c for df in prepared for c in df.columns if c != key]
+    return out.select(*cols)
 
 
 def event_counts(master: DataFrame, events: Sequence[tuple[DataFrame, str]], key: str = "patient_id") -> DataFrame:
