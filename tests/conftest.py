@@ -58,6 +58,12 @@ def sf0001() -> str:
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
 def _norm_value(v, digits: int = 9):
     if v is None:
         return None

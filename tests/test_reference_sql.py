@@ -73,3 +73,22 @@ CASES = [
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, reference):
     assert_same_rows(job(spark, sf001), sf001, reference)
+
+
+# On the odd tables the NULL-id patient joins hundreds of rows in each event
+# table, so the wide table has millions of rows; it is compared by its
+# rows per patient instead of row by row.
+ODD_CASES = [c for c in CASES if c[0] is not patients.patient_wide_join]
+
+
+@pytest.mark.parametrize("job,reference", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, reference):
+    assert_same_rows(job(spark, odd_dir), odd_dir, reference)
+
+
+def test_wide_join_rows_per_patient_on_odd_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    wide = patients.patient_wide_join(spark, odd_dir).groupBy("patient_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    reference = f"SELECT patient_id, CAST(count(*) AS BIGINT) AS n FROM ({sql.PATIENT_WIDE_JOIN_SQL}) GROUP BY patient_id"
+    assert_same_rows(wide, odd_dir, reference)
