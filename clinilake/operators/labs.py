@@ -63,7 +63,7 @@ def outside_critical(value: str = "value") -> F.Column:
     return F.coalesce((v < F.col("critical_low")) | (v > F.col("critical_high")), F.lit(False))
 
 
-def test_statistics(flagged: DataFrame, test_col: str = "test") -> DataFrame:
+def per_test_statistics(flagged: DataFrame, test_col: str = "test") -> DataFrame:
     """Mean, exact median, sample standard deviation and abnormal count per test.
 
     One aggregation. The exact median buffers each test's distinct values

@@ -15,7 +15,7 @@ from clinilake.operators.labs import (
     lab_statistics_report,
     outside_normal,
     refine_labs,
-    test_statistics,
+    per_test_statistics,
     trends,
 )
 from clinilake.plans.inputs import cleaned, flagged_readings, lab_readings, ranges
@@ -44,7 +44,7 @@ def lab_range_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lab_test_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, exact median, sample std and abnormal count per test."""
-    return test_statistics(flagged_readings(spark, tables_dir))
+    return per_test_statistics(flagged_readings(spark, tables_dir))
 
 
 def lab_test_statistics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def lab_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     lineage there so the deduplication runs once.
     """
     f = flagged_readings(spark, tables_dir)
-    return lab_statistics_report(test_statistics(f), trends(f.select("test", "value", "taken_at", "patient_id", "result_id", "received_at")))
+    return lab_statistics_report(per_test_statistics(f), trends(f.select("test", "value", "taken_at", "patient_id", "result_id", "received_at")))
 
 
 def lab_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
