@@ -49,6 +49,31 @@ def _slots(events: DataFrame, master_ids: DataFrame, key: str) -> DataFrame:
     return events.unionByName(missing, allowMissingColumns=True)
 
 
+def _hot_keys(tables: Sequence[DataFrame], key: str, rows_per_task: int) -> DataFrame:
+    """Keys whose estimated wide-table rows exceed ``rows_per_task``, with a salt count.
+
+    One aggregation over the union of per-table key counts (each combined
+    map-side) gives, per key, the product of its row counts and its rows
+    in the first table. Keys absent from the master only cost a few
+    unused salt rows, so the master is not consulted.
+    """
+    parts = [df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).withColumn("__t", F.lit(i)) for i, df in enumerate(tables)]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    per_key = counts.groupBy(key).agg(
+        F.product("__n").alias("__wide"),
+        F.max(F.when(F.col("__t") == 0, F.col("__n"))).alias("__n0"),
+    )
+    return per_key.filter(F.col("__wide") > rows_per_task).select(
+        key,
+        F.least(
+            F.greatest(F.coalesce(F.col("__n0"), F.lit(1)), F.lit(1)),
+            F.ceil(F.col("__wide") / F.lit(rows_per_task)),
+        ).cast("int").alias("__salts"),
+    )
+
+
 def wide_join(
     master: DataFrame,
     events: Sequence[tuple[DataFrame, str]],
@@ -81,14 +106,7 @@ def wide_join(
         taken |= set(renamed.columns)
         prepared.append(renamed)
 
-    counts = event_counts(master, [(df, f"__n{i}") for i, df in enumerate(prepared)], key)
-    hot = counts.filter(F.col("wide_rows") > rows_per_task).select(
-        key,
-        F.least(
-            F.greatest(F.col("__n0"), F.lit(1)),
-            F.ceil(F.col("wide_rows") / F.lit(rows_per_task)),
-        ).cast("int").alias("__salts"),
-    )
+    hot = _hot_keys(prepared, key, rows_per_task)
     # The hot list is an aggregate whose size is only known at run time;
     # adaptive execution measures it and broadcasts it when it is small.
 
