@@ -166,3 +166,29 @@ def scan_partitioned_lab_results(spark: SparkSession, tables_dir: str) -> DataFr
     return read_partitioned_labs(spark, path)
 
 
+
+
+LATE_AFTER_DAYS = 30
+
+
+def lab_arrival_delays(spark: SparkSession, tables_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per test, how long results take to arrive after collection.
+
+    Over cleaned readings with a parsable collection date: ``readings``,
+    ``late_readings`` (received more than ``late_after_days`` days after
+    collection), ``max_delay_days`` and the exact median delay in days.
+    The figures size the lateness a streaming consumer must tolerate.
+    """
+    r = cleaned(spark, tables_dir, LABS).select(
+        normalize_label("test_name").alias("test_name"),
+        parse_timestamp("collection_date").alias("taken_at"),
+        "received_at",
+    ).filter(F.col("taken_at").isNotNull())
+    # Both times are zone-free, so the difference needs no time zone.
+    delay = F.timestamp_diff("MICROSECOND", F.col("taken_at"), F.col("received_at")) / 86_400_000_000
+    return r.withColumn("delay_days", delay).groupBy("test_name").agg(
+        F.count(F.lit(1)).cast("long").alias("readings"),
+        F.count_if(F.col("delay_days") > late_after_days).cast("long").alias("late_readings"),
+        F.max("delay_days").alias("max_delay_days"),
+        F.median("delay_days").alias("median_delay_days"),
+    )

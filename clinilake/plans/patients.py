@@ -122,3 +122,20 @@ def orphan_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reregistered_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids registered more than once with different details, per registry.
+
+    After cleaning, an id with several distinct rows in one registry is a
+    re-registration (another surname, birth date or spelling). The master
+    keeps one of them by precedence; this report lists the conflicts so
+    they can be reviewed. One row per (site, id) with ``versions`` the
+    number of distinct cleaned rows.
+    """
+    stacked = conformed_registries(spark, tables_dir, dedup=True)
+    return (
+        stacked.groupBy("site", "patient_id")
+        .agg(F.count(F.lit(1)).cast("long").alias("versions"))
+        .filter(F.col("versions") > 1)
+    )

@@ -444,3 +444,14 @@ DATASET_CATALOG_SQL = " UNION ALL ".join(
     f"CAST(NULL AS VARCHAR) AS error FROM {t}"
     for t in (*RAW_TABLES, "lab_test_ranges", "icd10_chapters", "icd10_prefixes", "icd10_code_chapters")
 )
+REREGISTERED_PATIENTS_SQL = (
+    f"WITH {_CLEAN_ALPHA}, {_CLEAN_BETA}, {_STACKED} SELECT site, patient_id, CAST(count(*) AS BIGINT) AS versions "
+    "FROM stacked GROUP BY site, patient_id HAVING count(*) > 1"
+)
+LAB_ARRIVAL_DELAYS_SQL = (
+    f"WITH {_CLEAN_LABS}, d AS (SELECT {_norm('test_name')} AS test_name, "
+    f"(epoch_us(received_at) - epoch_us({_ts('collection_date')})) / 86400000000.0 AS delay_days "
+    f"FROM clean_labs WHERE {_ts('collection_date')} IS NOT NULL) "
+    "SELECT test_name, CAST(count(*) AS BIGINT) AS readings, CAST(count(*) FILTER (WHERE delay_days > 30) AS BIGINT) AS late_readings, "
+    "max(delay_days) AS max_delay_days, median(delay_days) AS median_delay_days FROM d GROUP BY test_name"
+)

@@ -67,6 +67,8 @@ CASES = [
     (streams.stream_critical_lab_alerts, sql.CRITICAL_LAB_ALERTS_SQL),
     (streams.stream_lab_test_statistics, sql.LAB_TEST_STATISTICS_SQL),
     (streams.upsert_patient_master, sql.UNIFY_PATIENTS_SQL),
+    (patients.reregistered_patients, sql.REREGISTERED_PATIENTS_SQL),
+    (labs.lab_arrival_delays, sql.LAB_ARRIVAL_DELAYS_SQL),
 ]
 
 
