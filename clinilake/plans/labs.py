@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinilake.functions import normalize_label, parse_timestamp, to_number
 from clinilake.operators import anomalies
 from clinilake.operators.distributions import histogram
+from clinilake.operators.joins import broadcast_if_small
 from clinilake.operators.labs import (
     TREND_TESTS,
     approx_test_statistics,
@@ -71,6 +72,7 @@ def lab_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty-bin value distributions of hba1c and creatinine with normal bounds."""
     r = lab_readings(spark, tables_dir).filter(F.col("test").isin(list(HISTOGRAM_TESTS)))
     h = histogram(r, "value", groups=("test",), count_name="reading_count")
+    # Test names are unique in the lookup, so at most one row per charted test.
     bounds = ranges(spark, tables_dir).select(F.col("test_name").alias("test"), "normal_low", "normal_high")
     return h.join(F.broadcast(bounds.filter(F.col("test").isin(list(HISTOGRAM_TESTS)))), "test", "left").select(
         F.col("test").alias("test_name"), "bin", "bin_low", "bin_high", "reading_count",
@@ -112,7 +114,7 @@ def normalized_test_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     named = counts.withColumn("test_name", F.coalesce(normalize_label("raw_name"), F.lit("unknown")))
     listed = ranges(spark, tables_dir).select("test_name", F.lit(True).alias("listed")).distinct()
-    return named.join(F.broadcast(listed), "test_name", "left").select(
+    return named.join(broadcast_if_small(listed), "test_name", "left").select(
         "raw_name", "test_name", F.coalesce("listed", F.lit(False)).alias("listed"), "row_count"
     )
 
@@ -128,16 +130,38 @@ def refined_labs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refine_labs(cleaned(spark, tables_dir, LABS))
 
 
-def write_partitioned_labs(refined: DataFrame, path: str) -> None:
+# Target rows per written file in the partitioned lab folder.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_partitioned_labs(refined: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Overwrite ``path`` with the labs partitioned by the test name as received.
 
-    Rows are first clustered by the partition column so each task writes
-    few partition folders; a rerun replaces the folder.
+    Each test is split into ceil(rows / ``rows_per_file``) buckets by a
+    hash of the row identity, and rows are distributed on (test, bucket):
+    a task writes one bucket of one test, so a test holding a large share
+    of the feed is written by many tasks, and a small test gives one file.
+    The per-test bucket counts are one row per test name, broadcast after
+    a size check. A rerun replaces the folder.
     """
     if "test_name" not in refined.columns:
         refined.write.mode("overwrite").parquet(path)
         return
-    refined.repartition("test_name").write.mode("overwrite").partitionBy("test_name").parquet(path)
+    buckets = refined.groupBy("test_name").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__buckets")
+    )
+    identity = [c for c in ("result_id", "received_at") if c in refined.columns] or refined.columns
+    spread = refined.join(broadcast_if_small(buckets), "test_name", "left").withColumn(
+        "__bucket", F.pmod(F.xxhash64(*[F.col(c) for c in identity]), F.col("__buckets"))
+    )
+    (
+        spread.repartition("test_name", "__bucket")
+        .drop("__buckets", "__bucket")
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy("test_name")
+        .parquet(path)
+    )
 
 
 REFINED_LAB_COLUMNS = (

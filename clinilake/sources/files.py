@@ -112,20 +112,16 @@ def scan_keyed_json(spark: SparkSession, path: str, value_schema: T.StructType |
 def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None, partition_column: str = "test_name") -> DataFrame:
     """Read a partitioned Parquet folder, keeping partition values as text.
 
-    Partition type inference is turned off for the scan, so ``001`` or a
-    date-like folder name stays a string; partition pruning still applies.
+    The partition column is declared as a string in the read schema, so
+    ``001`` or a date-like folder name is never turned into a number or a
+    date, and outer spaces and case stay as written. Partition pruning
+    still applies to filters on it.
     """
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    try:
-        df = reader.parquet(path)
-        df.schema  # resolve the file index while inference is off
-    finally:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
-    return df
+    if schema is None:
+        found = spark.read.parquet(path).schema
+        fields = [f for f in found.fields if f.name != partition_column]
+        schema = T.StructType(fields + [T.StructField(partition_column, T.StringType())])
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -102,3 +102,17 @@ def test_manifest_skips_images_and_old_manifest(spark, tmp_path):
     assert sum(r.row_count for r in rows) == 3 and all(r.file_name.endswith(".parquet") for r in rows)
     assert rows[0].schema == {"id": "bigint"}
     assert len({r.processing_timestamp for r in rows}) == 1
+
+
+def test_partitioned_lab_write_splits_large_tests(spark, tmp_path):
+    from clinilake.plans.labs import read_partitioned_labs, write_partitioned_labs
+
+    rows = [(i, "P1", "hba1c" if i % 10 else " HbA1c ", float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "result_id bigint, patient_id string, test_name string, test_value double")
+    out = str(tmp_path / "labs")
+    for _ in range(2):
+        write_partitioned_labs(df, out, rows_per_file=50)
+    back = read_partitioned_labs(spark, out)
+    assert sorted(back.collect()) == sorted(df.select(*back.columns).collect())
+    files = list((tmp_path / "labs" / "test_name=hba1c").glob("*.parquet"))
+    assert len(files) >= 4
