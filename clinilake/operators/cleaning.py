@@ -179,3 +179,25 @@ def null_counts_by_column(df: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(_q(f.name)).alias("null_cells")) for f in fields])
         ).alias("e")
     ).select("e.column_name", "e.null_cells")
+
+
+def quality_counts_from(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The counts of ``quality_counts`` when the cleaned table already exists.
+
+    Rows in and nulls come from one shuffle-free aggregation of the raw
+    table; rows out is the cleaned table's row count. This avoids running
+    the deduplication a second time just to count its output.
+    """
+    flat = flatten_structs(raw)
+    raw_counts = flat.agg(
+        F.count(F.lit(1)).cast("long").alias("rows_in"),
+        F.coalesce(F.sum(null_cells(flat)), F.lit(0)).cast("long").alias("nulls_handled"),
+    )
+    rows_out = cleaned.agg(F.count(F.lit(1)).cast("long").alias("n")).select("n").scalar()
+    return raw_counts.select(
+        "rows_in",
+        rows_out.alias("rows_out"),
+        "nulls_handled",
+        (F.col("rows_in") - rows_out).alias("duplicates_removed"),
+        F.lit(0).cast("long").alias("encoding_fixed"),
+    )

@@ -70,3 +70,10 @@ def test_identity_dedup_equals_full_row_dedup(spark):
     rows = [(1, "a"), (1, "a"), (2, None), (2, None), (3, "c")]
     df = spark.createDataFrame(rows, "k int, v string")
     assert sorted(clean(df, identity=("k",)).collect()) == sorted(clean(df).collect())
+
+
+def test_counts_from_written_clean_table_match(spark):
+    from clinilake.operators.cleaning import quality_counts_from
+
+    df = spark.createDataFrame([(1, None), (1, None), (1, "unknown"), (2, "x")], "id int, v string")
+    assert quality_counts_from(df, clean(df)).first().asDict() == quality_counts(df).first().asDict()

@@ -86,6 +86,10 @@ def test_lake_zones_manifests_and_rerun(spark, sf0001, tmp_path):
     consumption = {r.file_path.split("/consumption/", 1)[1].split("/", 1)[0] for r in read_manifest(spark, paths.consumption).collect()}
     assert {"patient_summary", "lab_statistics", "diagnosis_frequency", "variant_hotspots", "high_risk_patients", "anomaly_flags", "data_quality_metrics"} <= consumption
     assert read_manifest(spark, paths.raw).count() == len(LAKE_INPUTS)
+    from clinilake.plans.quality import data_quality_metrics
+
+    written = sorted(spark.read.parquet(f"{paths.consumption}/data_quality_metrics").collect())
+    assert written == sorted(data_quality_metrics(spark, sf0001).collect())
     before = sorted((r.file_name, r.row_count) for r in read_manifest(spark, paths.consumption).collect())
     build_lake(spark, sf0001, root, zones=("consumption",))
     after = sorted((r.file_name, r.row_count) for r in read_manifest(spark, paths.consumption).collect())
