@@ -99,13 +99,13 @@ def scan_keyed_json(spark: SparkSession, path: str, value_schema: T.StructType |
     """Read a JSON object keyed by name into one row per key.
 
     ``{"hba1c": {"unit": "%", ...}, ...}`` becomes rows of ``key_name``
-    followed by the fields of ``value_schema``.
+    followed by the fields of ``value_schema`` (a struct type or the DDL
+    of its fields). Each file holds one object and is read whole.
     """
-    value_type = T._parse_datatype_string(value_schema) if isinstance(value_schema, str) else value_schema
+    fields = value_schema.simpleString() if isinstance(value_schema, T.StructType) else f"struct<{value_schema}>"
     text = spark.read.option("wholetext", True).text(path)
-    entries = text.select(
-        F.explode(F.from_json("value", T.MapType(T.StringType(), value_type))).alias(key_name, "v")
-    )
+    entries = text.select(F.explode(F.from_json("value", f"map<string,{fields}>")).alias(key_name, "v"))
+    value_type = entries.schema["v"].dataType
     return entries.select(key_name, *[F.col(f"v.`{f.name}`").alias(f.name) for f in value_type.fields])
 
 
