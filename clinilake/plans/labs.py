@@ -141,8 +141,9 @@ def write_partitioned_labs(refined: DataFrame, path: str, rows_per_file: int = R
     hash of the row identity, and rows are distributed on (test, bucket):
     a task writes one bucket of one test, so a test holding a large share
     of the feed is written by many tasks, and a small test gives one file.
-    The per-test bucket counts are one row per test name, broadcast after
-    a size check. A rerun replaces the folder.
+    The per-test bucket counts are one row per test name; their size is
+    known only at run time, so adaptive execution broadcasts them (or
+    splits skewed partitions of the lab side). A rerun replaces the folder.
     """
     if "test_name" not in refined.columns:
         refined.write.mode("overwrite").parquet(path)
@@ -151,7 +152,7 @@ def write_partitioned_labs(refined: DataFrame, path: str, rows_per_file: int = R
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__buckets")
     )
     identity = [c for c in ("result_id", "received_at") if c in refined.columns] or refined.columns
-    spread = refined.join(broadcast_if_small(buckets), "test_name", "left").withColumn(
+    spread = refined.join(buckets, "test_name", "left").withColumn(
         "__bucket", F.pmod(F.xxhash64(*[F.col(c) for c in identity]), F.col("__buckets"))
     )
     (
