@@ -206,22 +206,70 @@ def load_datasets(
         for name, path, _ in list_top_level_files(spark, folder)
         if file_format(name) in READABLE_FORMATS and (names is None or dataset_name(name) in names)
     ]
-    names: dict[str, int] = {}
+    names_seen: dict[str, int] = {}
     for name, _, _ in files:
-        names[dataset_name(name)] = names.get(dataset_name(name), 0) + 1
+        names_seen[dataset_name(name)] = names_seen.get(dataset_name(name), 0) + 1
     catalog = DatasetCatalog()
+    readable: list[tuple[str, str, str, str]] = []
     for name, path, fmt in files:
         ds = dataset_name(name)
-        if names[ds] > 1:
+        if names_seen[ds] > 1:
             catalog.rows.append((ds, name, fmt, None, f"dataset name {ds!r} is given by more than one file"))
             continue
         try:
             df = scan_file(spark, path, fmt)
-            n = df.count() if count_rows else None
+            df.schema
         except Exception as exc:  # a broken file is reported, not fatal
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            catalog.rows.append((ds, name, fmt, None, message[:1000]))
+            catalog.rows.append((ds, name, fmt, None, _first_line(exc)))
             continue
         catalog.scans[ds] = df
-        catalog.rows.append((ds, name, fmt, n, None))
+        readable.append((ds, name, fmt, path))
+    counts = _row_counts(spark, readable) if count_rows else {}
+    for ds, name, fmt, path in readable:
+        n = counts.get(path)
+        if isinstance(n, Exception):
+            catalog.scans.pop(ds, None)
+            catalog.rows.append((ds, name, fmt, None, _first_line(n)))
+        else:
+            catalog.rows.append((ds, name, fmt, n, None))
     return catalog
+
+
+def _first_line(exc: Exception) -> str:
+    text = str(exc).strip()
+    return (text.splitlines()[0] if text else type(exc).__name__)[:1000]
+
+
+def _count_one(spark: SparkSession, path: str, fmt: str):
+    try:
+        return scan_file(spark, path, fmt).count()
+    except Exception as exc:  # a broken file is reported, not fatal
+        return exc
+
+
+def _row_counts(spark: SparkSession, readable: list[tuple[str, str, str, str]]) -> dict:
+    """Rows per file. Parquet files (all at one folder's top level, so their
+    names differ) are counted together in one job from their row-group
+    metadata, keyed by ``_metadata.file_name``; other formats, and every
+    file when that job fails, are counted one by one."""
+    out: dict = {}
+    parquet = [path for _, _, fmt, path in readable if fmt == "parquet"]
+    if parquet:
+        try:
+            rows = (
+                spark.read.parquet(*parquet)
+                .select(F.col("_metadata.file_name").alias("n"))
+                .groupBy("n")
+                .count()
+                .collect()
+            )
+            by_name = {r["n"]: r["count"] for r in rows}
+            for path in parquet:
+                out[path] = by_name.get(path.rsplit("/", 1)[-1], 0)
+        except Exception:
+            for path in parquet:
+                out[path] = _count_one(spark, path, "parquet")
+    for _, _, fmt, path in readable:
+        if fmt != "parquet":
+            out[path] = _count_one(spark, path, fmt)
+    return out
