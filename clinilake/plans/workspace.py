@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
+# Version of the layout of job folders (stream checkpoints, stores). A
+# change of layout gets a new version, so state written by an older
+# layout in a long-lived shared folder is never misread.
+LAYOUT_VERSION = "v2"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's outputs."""
@@ -44,4 +49,4 @@ def run_root(spark: SparkSession, input_dir: str, job: str) -> str:
     """
     slug = re.sub(r"[^A-Za-z0-9]+", "-", input_dir.rstrip("/").rsplit("/", 1)[-1]).strip("-") or "input"
     digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{shared_root(spark)}/clinilake/{slug}-{digest}/{job}"
+    return f"{shared_root(spark)}/clinilake/{LAYOUT_VERSION}/{slug}-{digest}/{job}"
