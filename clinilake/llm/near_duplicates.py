@@ -12,9 +12,9 @@ a process ends once it is later than all registers. Two signatures then agree in
 register with exactly the probability of the weighted overlap.
 
 Bands of registers that agree make candidates. In each bucket, documents are compared
-with one of them, never all with all, and each comparison counts the shingles
-themselves. Further rounds take other documents to compare with, in buckets whose
-documents aren't in one class yet, until two rounds in a row find no more links.
+with the one that most candidates meet, never all with all, and each comparison counts
+the shingles themselves. Buckets whose documents aren't in one class then compare
+them with others, a few in each round, until a round finds no more links.
 
 Texts of one to four words are one shingle. Equal texts are always in one class,
 except null texts, which are alone in theirs. Texts without a word are only
@@ -41,8 +41,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 4
 
-#: Rounds without a new link after which the classes are taken as complete.
-IDLE_ROUNDS = 2
+#: Others of its bucket that a document is compared with in each further round.
+PARTNERS = 3
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,13 +135,13 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bags.append((lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])))
         (x, i), (y, j) = bags
         near = [overlap(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]]) >= SIMILARITY for k in range(batch.num_rows)]
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        yield batch.select(["component", "other"]).filter(pa.array(near, pa.bool_()))
 
 
 def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose texts are near duplicates."""
+    """The components of those pairs ``a, b`` whose texts are near duplicates."""
     left, right = bags.toDF("a", "left"), bags.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_near, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("component", "other", "left", "right").mapInArrow(_near, "component long, other long")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -150,38 +150,36 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     nodes = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
     signed = nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>").checkpoint()
     rows = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    members = rows.join(shared.select("bucket"), "bucket").distinct().checkpoint()
-    wanted = members.select("node").distinct()
-    bags = nodes.join(wanted, "node").select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
+    shared = rows.distinct().groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = rows.distinct().join(shared, "bucket").checkpoint()
+    # the original of many copies stands in more and larger buckets than they do
+    mates = members.groupBy(F.col("node").alias("a")).agg(F.sum("size").alias("mates")).checkpoint()
+    bags = nodes.join(mates, F.col("node") == F.col("a")).select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
     bags = bags.groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint()
 
-    links = labels = None
-    turn = idle = 0
-    open_members = members.withColumn("component", F.col("node"))
-    while idle < IDLE_ROUNDS:
-        turn += 1
-        # in each open bucket, every node meets the one that this turn's hash puts first
-        first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), F.col("component").alias("other"), F.col("node").alias("b")))
-        heads = open_members.groupBy("bucket").agg(first.alias("head")).select("bucket", "head.other", "head.b")
-        met = open_members.join(heads, "bucket").filter("component <> other").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("bands"))
-        if turn == 1:  # most nodes find their class by the node that they share most bands with
-            met = met.groupBy("a").agg(F.max(F.struct("bands", "b")).alias("best")).select("a", "best.b")
-        found = _links(met.select("a", "b"), bags).checkpoint()
+    node = F.struct(F.col("component").alias("other"), F.col("node").alias("b"))
+    heads = F.array(F.max(F.struct("mates", node.alias("node")))["node"])
+    labels = members.select("node").distinct().withColumn("component", F.col("node"))
+    open_members = members.join(mates, F.col("node") == F.col("a")).select("bucket", "node", "mates", F.col("node").alias("component"))
+    turn = 0
+    while True:
+        # in each open bucket, every node meets a few others: first the likely original, then some that a hash picks
+        chosen = open_members.groupBy("bucket").agg(heads.alias("heads")).select("bucket", F.explode("heads").alias("head"))
+        met = open_members.join(chosen, "bucket").filter("component <> head.other")
+        pairs = met.select(F.col("node").alias("a"), "head.b", "component", "head.other").distinct()
+        found = _links(pairs, bags).checkpoint()
         if found.isEmpty():
-            idle += 1
-            continue
-        idle = 0
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        labelled = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+            break
+        merged = components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
+        labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component")).checkpoint()
+        labelled = members.join(labels, "node").select("bucket", "node", "component")
         undecided = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         open_members = labelled.join(undecided.select("bucket"), "bucket").checkpoint()
+        turn += 1
+        heads = F.array(*(F.min(F.struct(F.xxhash64("node", F.lit(turn * PARTNERS + i)), node.alias("node")))["node"] for i in range(PARTNERS)))
 
     known = signed.select("doc_id", "node")
-    if labels is not None:
-        known = known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))
-    known = known.checkpoint()
+    known = known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node")).checkpoint()
     names = known.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id")).checkpoint()
     return known.join(names, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
