@@ -41,8 +41,11 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 4
 
+#: Bands that two documents share at least to be compared; at an overlap of 0.8, they share ten on average, and fewer than two in 6 cases of 100,000.
+SHARED_BANDS = 2
+
 #: Others of its bucket that a document is compared with in each further round.
-PARTNERS = 3
+PARTNERS = 2
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -166,7 +169,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         # in each open bucket, every node meets a few others: first the likely original, then some that a hash picks
         chosen = open_members.groupBy("bucket").agg(heads.alias("heads")).select("bucket", F.explode("heads").alias("head"))
         met = open_members.join(chosen, "bucket").filter("component <> head.other")
-        pairs = met.select(F.col("node").alias("a"), "head.b", "component", "head.other").distinct()
+        met = met.groupBy(F.col("node").alias("a"), "head.b", "component", "head.other").agg(F.count("*").alias("bands"))
+        pairs = met.filter(F.col("bands") >= SHARED_BANDS).drop("bands")
         found = _links(pairs, bags).checkpoint()
         if found.isEmpty():
             break
