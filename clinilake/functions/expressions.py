@@ -23,9 +23,9 @@ WHITE_SPACE_CLASS = (
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Accepted date and time layouts, tried in this order.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+ISO_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # Significance labels kept by the variant filter, after title-casing.
 PATHOGENIC_LABELS = ("Pathogenic", "Likely Pathogenic")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinilake.functions import is_pathogenic_label, title_case, to_number
+from clinilake.functions import title_case, to_number
 
 MIN_READ_DEPTH = 10
 MIN_ALLELE_FREQUENCY = 0.2
@@ -24,23 +24,6 @@ def refine_variants(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def reliable_pathogenic(
-    depth: str = "read_depth",
-    frequency: str = "allele_frequency",
-    significance: str = "clinical_significance",
-    min_depth: float = MIN_READ_DEPTH,
-    min_frequency: float = MIN_ALLELE_FREQUENCY,
-) -> F.Column:
-    """Depth and frequency strictly above their thresholds, pathogenic label.
-
-    Works on raw text or refined columns; NULL measures fail.
-    """
-    return F.coalesce(
-        (to_number(depth) > min_depth) & (to_number(frequency) > min_frequency) & is_pathogenic_label(significance),
-        F.lit(False),
-    )
-
-
 def filter_variants(cleaned: DataFrame, min_depth: float = MIN_READ_DEPTH, min_frequency: float = MIN_ALLELE_FREQUENCY) -> DataFrame:
     """Refine cleaned variants and keep the reliable pathogenic calls.
 

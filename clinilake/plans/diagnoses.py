@@ -16,6 +16,7 @@ from clinilake.operators.diagnoses import (
     top_chapters,
 )
 from clinilake.plans.inputs import cleaned
+from clinilake.plans.workspace import published
 from clinilake.sources.tables import read_table
 
 DIAGNOSES = "diagnoses_icd10"
@@ -31,7 +32,7 @@ def _by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diagnosis_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 15 chapters by distinct patients, codes placed by code range."""
-    return top_chapters(patients_per_chapter(_by_range(spark, tables_dir)))
+    return published(top_chapters(patients_per_chapter(_by_range(spark, tables_dir))), tables_dir, "consumption", "diagnosis_frequency")
 
 
 def diagnosis_frequency_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.operators import anomalies
+from clinilake.operators.cleaning import drop_duplicate_rows
 from clinilake.operators.genomics import (
     allele_quantiles,
     filter_variants as keep_reliable,
     gene_counts,
     hotspots,
-    reliable_pathogenic,
     significance_labels as label_table,
     top_genes,
 )
-from clinilake.plans.inputs import cleaned, master
+from clinilake.plans.inputs import cleaned, event_table, master
 from clinilake.plans.labs import LABS, hba1c_ids
-from clinilake.sources.tables import read_table
+from clinilake.plans.workspace import published
+from clinilake.sources.tables import RAW_TABLE_IDENTITY, read_table
 
 VARIANTS = "genomics_variants"
 RISK_REASON = "HbA1c above 7.0 and pathogenic/likely pathogenic genomics variant"
 
 
 def kept_variants(spark: SparkSession, tables_dir: str, dedup: bool = True) -> DataFrame:
-    return keep_reliable(cleaned(spark, tables_dir, VARIANTS, dedup))
+    """Reliable variants; copies are removed after the filter, which leaves few rows to shuffle."""
+    kept = keep_reliable(cleaned(spark, tables_dir, VARIANTS, dedup=False))
+    return drop_duplicate_rows(kept, RAW_TABLE_IDENTITY[VARIANTS]) if dedup else kept
 
 
 def filter_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reliable pathogenic or likely pathogenic calls with typed measures."""
-    return kept_variants(spark, tables_dir)
+    return published(kept_variants(spark, tables_dir), tables_dir, "refined", "genomics_filtered")
 
 
 def filtered_variant_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def top_variant_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variant_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allele-frequency statistics of the five top genes."""
-    return hotspots(kept_variants(spark, tables_dir))
+    return published(hotspots(kept_variants(spark, tables_dir)), tables_dir, "consumption", "variant_hotspots")
 
 
 def variant_hotspots_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,12 +72,12 @@ def variant_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_genomics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept variants with an impossible allele frequency or read depth."""
-    return anomalies.impossible_variants(kept_variants(spark, tables_dir))
+    return anomalies.impossible_variants(kept_variants(spark, tables_dir, dedup=False), RAW_TABLE_IDENTITY[VARIANTS])
 
 
 def anomaly_genomics_unfiltered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned variant with an impossible frequency or depth."""
-    return anomalies.impossible_variants(cleaned(spark, tables_dir, VARIANTS).withColumnRenamed("patient_ref", "patient_id"))
+    return anomalies.impossible_variants(event_table(spark, tables_dir, VARIANTS, dedup=False), RAW_TABLE_IDENTITY[VARIANTS])
 
 
 def risk_cohort(labs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def risk_cohort(labs: DataFrame, kept: DataFrame) -> DataFrame:
 def high_risk_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients with an HbA1c above 7.0 and a reliable pathogenic variant."""
     ids = risk_cohort(cleaned(spark, tables_dir, LABS, dedup=False), kept_variants(spark, tables_dir, dedup=False))
-    return ids.select("patient_id", F.lit(RISK_REASON).alias("risk_reason"))
+    return published(ids.select("patient_id", F.lit(RISK_REASON).alias("risk_reason")), tables_dir, "consumption", "high_risk_patients")
 
 
 def cohort_counts(cohort: DataFrame, m: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ deduplication groups on those columns only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clinilake.operators.cleaning import clean
+from clinilake.operators.cleaning import clean, drop_duplicate_rows
 from clinilake.operators.labs import attach_ranges, readings
 from clinilake.operators.patients import conform_patients, site_of, unify_patients
 from clinilake.sources.tables import RAW_TABLE_IDENTITY, read_table
@@ -34,8 +33,12 @@ def master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unify_patients(conformed_registries(spark, tables_dir, dedup=False))
 
 
-def lab_readings(spark: SparkSession, tables_dir: str, dedup: bool = True) -> DataFrame:
-    return readings(cleaned(spark, tables_dir, "site_gamma_lab_results", dedup))
+def lab_readings(spark: SparkSession, tables_dir: str, dedup: bool = True, tests: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed lab readings, of some tests only if given; copies are removed after that filter."""
+    rows = readings(cleaned(spark, tables_dir, "site_gamma_lab_results", dedup=False))
+    if tests is not None:
+        rows = rows.filter(rows["test"].isin(list(tests)))
+    return drop_duplicate_rows(rows, RAW_TABLE_IDENTITY["site_gamma_lab_results"]) if dedup else rows
 
 
 def ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,9 +54,3 @@ def event_table(spark: SparkSession, tables_dir: str, name: str, dedup: bool = T
     df = cleaned(spark, tables_dir, name, dedup)
     return df.withColumnRenamed("patient_ref", "patient_id") if "patient_ref" in df.columns else df
 
-
-def first_present(df: DataFrame, *names: str) -> F.Column:
-    for n in names:
-        if n in df.columns:
-            return F.col(n)
-    raise KeyError(names)

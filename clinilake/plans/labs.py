@@ -20,9 +20,9 @@ from clinilake.operators.labs import (
     trends,
 )
 from clinilake.plans.inputs import cleaned, flagged_readings, lab_readings, ranges
-from clinilake.plans.workspace import run_root
+from clinilake.plans.workspace import published, run_root
 from clinilake.sources.files import scan_partitioned
-from clinilake.sources.tables import read_table
+from clinilake.sources.tables import RAW_TABLE_IDENTITY, read_table
 
 LABS = "site_gamma_lab_results"
 HBA1C_THRESHOLD = 7.0
@@ -55,7 +55,7 @@ def lab_test_statistics_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 def lab_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-to-last trend per patient for hba1c and creatinine."""
-    return trends(lab_readings(spark, tables_dir))
+    return trends(lab_readings(spark, tables_dir, tests=TREND_TESTS))
 
 
 def lab_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,12 +65,13 @@ def lab_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     lineage there so the deduplication runs once.
     """
     f = flagged_readings(spark, tables_dir)
-    return lab_statistics_report(per_test_statistics(f), trends(f.select("test", "value", "taken_at", "patient_id", "result_id", "received_at")))
+    report = lab_statistics_report(per_test_statistics(f), trends(f.select("test", "value", "taken_at", "patient_id", "result_id", "received_at")))
+    return published(report, tables_dir, "consumption", "lab_statistics")
 
 
 def lab_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty-bin value distributions of hba1c and creatinine with normal bounds."""
-    r = lab_readings(spark, tables_dir).filter(F.col("test").isin(list(HISTOGRAM_TESTS)))
+    r = lab_readings(spark, tables_dir, tests=HISTOGRAM_TESTS)
     h = histogram(r, "value", groups=("test",), count_name="reading_count")
     # Test names are unique in the lookup, so at most one row per charted test.
     bounds = ranges(spark, tables_dir).select(F.col("test_name").alias("test"), "normal_low", "normal_high")
@@ -121,8 +122,8 @@ def normalized_test_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_critical_lab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned reading beyond its test's critical limits."""
-    f = attach_ranges(lab_readings(spark, tables_dir), ranges(spark, tables_dir))
-    return anomalies.critical_labs(f)
+    f = attach_ranges(lab_readings(spark, tables_dir, dedup=False), ranges(spark, tables_dir))
+    return anomalies.critical_labs(f, RAW_TABLE_IDENTITY[LABS])
 
 
 def refined_labs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from clinilake.operators.distributions import histogram
 from clinilake.operators.joins import event_counts, orphan_counts, wide_join
 from clinilake.operators.patients import with_age
 from clinilake.plans.inputs import cleaned, conformed_registries, event_table, master
+from clinilake.plans.workspace import published
 from clinilake.sources.tables import EVENT_TABLES
 
 # Suffixes given to colliding event columns in the wide table.
@@ -28,7 +29,7 @@ def conform_patient_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unify_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One master row per patient id; alpha beats beta, then the smallest row."""
-    return master(spark, tables_dir)
+    return published(master(spark, tables_dir), tables_dir, "refined", "patients")
 
 
 def site_overlap_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def summarize_patients(m: DataFrame) -> DataFrame:
 
 def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demographic summary of the master: ages, genders and sites."""
-    return summarize_patients(master(spark, tables_dir))
+    return published(summarize_patients(master(spark, tables_dir)), tables_dir, "consumption", "patient_summary")
 
 
 def anomaly_invalid_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def _events(spark: SparkSession, tables_dir: str, dedup: bool = True) -> list[tu
 
 def patient_wide_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every master patient joined to all of its cleaned events."""
-    return wide_join(master(spark, tables_dir), _events(spark, tables_dir))
+    return published(wide_join(master(spark, tables_dir), _events(spark, tables_dir)), tables_dir, "refined", "final_dataset")
 
 
 def patient_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

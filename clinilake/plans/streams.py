@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinilake.plans.labs import read_partitioned_labs
 from clinilake.plans.workspace import run_root
@@ -60,10 +61,18 @@ def stream_lab_test_statistics(spark: SparkSession, tables_dir: str) -> DataFram
     return LabStatisticsStore(spark, f"{root}/store").statistics()
 
 
+def delivery_id(dataset: str, rows: DataFrame) -> str:
+    """A name for the files that a registry is read from; changed or further files give another."""
+    version = F.xxhash64("_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("string"))
+    total = rows.select(version.alias("v")).distinct().agg(F.sum(F.col("v").cast("decimal(38,0)"))).first()[0]
+    return f"{dataset}:{total}"
+
+
 def upsert_patient_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each registry, as an arriving batch, into the stored master."""
     root = run_root(spark, tables_dir, "upsert_patient_master")
     store = PatientMasterStore(spark, f"{root}/master")
     for dataset in ("site_alpha_patients", "site_beta_patients"):
-        merge_registry(store, dataset, read_table(spark, tables_dir, dataset))
+        rows = read_table(spark, tables_dir, dataset)
+        merge_registry(store, dataset, rows, delivery_id(dataset, rows))
     return store.current()

@@ -13,7 +13,7 @@ import hashlib
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -41,6 +41,13 @@ def shared_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
+def published(df: DataFrame, tables_dir: str, zone: str, name: str) -> DataFrame:
+    """Write a table to a zone of the lake of ``tables_dir``, in place of an older one, and read it back."""
+    path = f"{run_root(df.sparkSession, tables_dir, 'lake')}/{zone}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_root(spark: SparkSession, input_dir: str, job: str) -> str:
     """A stable folder for one job over one input folder.
 
