@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.llm.graphs import components
+from clinilake.llm.stored import stored
 from clinilake.llm.text import TextSlice, mix, range_hashes, slices
 from clinilake.sources.tables import read_table
 
@@ -151,40 +152,42 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``doc_id, text``; a class is named by its smallest doc_id."""
     # equal texts are one node; 64-bit hashes of ten billion texts have about three collisions
     nodes = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
-    signed = nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>").checkpoint()
+    signed = stored(nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>"))
     rows = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = rows.distinct().groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = rows.distinct().join(shared, "bucket").checkpoint()
+    shared = stored(rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("bucket"))
+    members = stored(rows.join(shared, "bucket").distinct())
     # the original of many copies stands in more and larger buckets than they do
-    mates = members.groupBy(F.col("node").alias("a")).agg(F.sum("size").alias("mates")).checkpoint()
-    bags = nodes.join(mates, F.col("node") == F.col("a")).select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
-    bags = bags.groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    mates = stored(members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("mates")))
+    bags = nodes.join(mates, "node").select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
+    bags = stored(bags.groupBy("node").agg(F.first("shingles").alias("shingles")))
 
     node = F.struct(F.col("component").alias("other"), F.col("node").alias("b"))
     heads = F.array(F.max(F.struct("mates", node.alias("node")))["node"])
-    labels = members.select("node").distinct().withColumn("component", F.col("node"))
-    open_members = members.join(mates, F.col("node") == F.col("a")).select("bucket", "node", "mates", F.col("node").alias("component"))
+    labels = mates.select("node", F.col("node").alias("component"))
+    open_members = members.join(mates, "node").withColumn("component", F.col("node"))
     turn = 0
     while True:
         # in each open bucket, every node meets a few others: first the likely original, then some that a hash picks
         chosen = open_members.groupBy("bucket").agg(heads.alias("heads")).select("bucket", F.explode("heads").alias("head"))
         met = open_members.join(chosen, "bucket").filter("component <> head.other")
         met = met.groupBy(F.col("node").alias("a"), "head.b", "component", "head.other").agg(F.count("*").alias("bands"))
-        pairs = met.filter(F.col("bands") >= SHARED_BANDS).drop("bands")
-        found = _links(pairs, bags).checkpoint()
+        pairs = stored(met.filter(F.col("bands") >= SHARED_BANDS).drop("bands"))
+        found = stored(_links(pairs, bags))
         if found.isEmpty():
             break
         merged = components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
-        labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component")).checkpoint()
-        labelled = members.join(labels, "node").select("bucket", "node", "component")
+        labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+        labels = stored(labels)
+        labelled = members.join(labels, "node")
         undecided = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        open_members = labelled.join(undecided.select("bucket"), "bucket").checkpoint()
+        open_members = stored(labelled.join(undecided.select("bucket"), "bucket"))
         turn += 1
         heads = F.array(*(F.min(F.struct(F.xxhash64("node", F.lit(turn * PARTNERS + i)), node.alias("node")))["node"] for i in range(PARTNERS)))
 
     known = signed.select("doc_id", "node")
-    known = known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node")).checkpoint()
-    names = known.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    known = stored(known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node")))
+    names = known.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id"))
     return known.join(names, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
