@@ -11,10 +11,11 @@ its height is below the shingle's weight. A register keeps its earliest point, a
 a process ends once it is later than all registers. Two signatures then agree in a
 register with exactly the probability of the weighted overlap.
 
-Bands of registers that agree make candidates. In each bucket, documents are compared
-with the one that most candidates meet, never all with all, and each comparison counts
-the shingles themselves. Buckets whose documents aren't in one class then compare
-them with others, a few in each round, until a round finds no more links.
+Bands of registers that agree make candidates. Each document first meets the one that
+most candidates share, in its largest bucket, never all with all. Buckets whose documents
+aren't in one class then compare them with others, a few in each round, until a round
+finds no more links. A comparison looks at one byte of each register, and counts the
+shingles themselves only if enough of them agree.
 
 Texts of one to four words are one shingle. Equal texts are always in one class,
 except null texts, which are alone in theirs. Texts without a word are only
@@ -24,6 +25,7 @@ duplicates of equal texts. Repeated rows are equal texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +44,15 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 4
 
-#: Bands that two documents share at least to be compared; at an overlap of 0.8, they share ten on average, and fewer than two in 6 cases of 100,000.
-SHARED_BANDS = 2
+#: Registers of 96 in which two documents agree at least to have their shingles counted; at an overlap of 0.8, they agree in 77 on average, and in fewer than 56 in one case of a million.
+AGREEING = 56
 
 #: Others of its bucket that a document is compared with in each further round.
 PARTNERS = 2
 
+#: Rounds in which documents meet likely originals: in their largest bucket, then in all that are undecided.
+ORIGINALS_FIRST = 2
+
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,10 +113,12 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
             worded = np.diff(texts.word_bounds) > 0
-            keys = band_keys(signatures(*shingles(texts), len(texts)))
+            found = signatures(*shingles(texts), len(texts))
+            keys, sketches = band_keys(found), mix(found).astype(np.uint8)
             bounds = np.concatenate([[0], np.cumsum(np.where(worded, BANDS, 0))])
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[worded].ravel()))
-            yield pa.record_batch([part.column("doc_id"), part.column("node"), lists], names=["doc_id", "node", "bands"])
+            sketches = pa.array([row.tobytes() for row in sketches], pa.binary())
+            yield pa.record_batch([part.column("doc_id"), part.column("node"), lists, sketches], names=["doc_id", "node", "bands", "sketch"])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +149,23 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["component", "other"]).filter(pa.array(near, pa.bool_()))
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8) for name in ("left", "right"))
+        agreeing = (x == y).reshape(batch.num_rows, BANDS * BAND_REGISTERS).sum(1)
+        yield batch.select(["a", "b", "component", "other"]).filter(pa.array(agreeing >= AGREEING))
+
+
+def _candidates(met: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those pairs ``a, b`` whose signatures agree often enough."""
+    left, right = sketches.toDF("a", "left"), sketches.toDF("b", "right")
+    return met.join(left, "a").join(right, "b").select("a", "b", "component", "other", "left", "right").mapInArrow(_alike, "a long, b long, component long, other long")
+
+
 def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The components of those pairs ``a, b`` whose texts are near duplicates."""
-    left, right = bags.toDF("a", "left"), bags.toDF("b", "right")
+    left = bags.toDF("a", "left")
+    right = bags.toDF("b", "right").join(pairs.select("b"), "b", "left_semi")
     return pairs.join(left, "a").join(right, "b").select("component", "other", "left", "right").mapInArrow(_near, "component long, other long")
 
 
@@ -152,38 +173,47 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``doc_id, text``; a class is named by its smallest doc_id."""
     # equal texts are one node; 64-bit hashes of ten billion texts have about three collisions
     nodes = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
-    signed = stored(nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>"))
+    signed = stored(nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>, sketch binary"))
     rows = signed.select("node", F.explode("bands").alias("bucket"))
     shared = stored(rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("bucket"))
     members = stored(rows.join(shared, "bucket").distinct())
     # the original of many copies stands in more and larger buckets than they do
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    mates = stored(members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("mates")))
-    bags = nodes.join(mates, "node").select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
+    largest = F.max(F.struct("size", "bucket"))["bucket"].alias("bucket")
+    mates = stored(members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("mates"), largest))
+    sketches = stored(signed.join(mates.select("node"), "node").groupBy("node").agg(F.first("sketch").alias("sketch")))
+    bags = nodes.join(mates.select("node"), "node").select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
     bags = stored(bags.groupBy("node").agg(F.first("shingles").alias("shingles")))
 
     node = F.struct(F.col("component").alias("other"), F.col("node").alias("b"))
-    heads = F.array(F.max(F.struct("mates", node.alias("node")))["node"])
     labels = mates.select("node", F.col("node").alias("component"))
-    open_members = members.join(mates, "node").withColumn("component", F.col("node"))
-    turn = 0
-    while True:
-        # in each open bucket, every node meets a few others: first the likely original, then some that a hash picks
-        chosen = open_members.groupBy("bucket").agg(heads.alias("heads")).select("bucket", F.explode("heads").alias("head"))
-        met = open_members.join(chosen, "bucket").filter("component <> head.other")
-        met = met.groupBy(F.col("node").alias("a"), "head.b", "component", "head.other").agg(F.count("*").alias("bands"))
-        pairs = stored(met.filter(F.col("bands") >= SHARED_BANDS).drop("bands"))
+    open_members = stored(members.join(mates.select("node", "mates"), "node").withColumn("component", F.col("node")))
+    meeting = mates.withColumn("component", F.col("node"))
+    compared = None
+    for turn in count():
+        if turn < ORIGINALS_FIRST:
+            heads = [F.max(F.struct("mates", node.alias("node")))["node"]]
+        else:
+            heads = [F.min(F.struct(F.xxhash64("node", F.lit(turn * PARTNERS + i)), node.alias("node")))["node"] for i in range(PARTNERS)]
+        chosen = open_members.groupBy("bucket").agg(F.array(*heads).alias("heads")).select("bucket", F.explode("heads").alias("head"))
+        met = meeting.join(chosen, "bucket").filter("component <> head.other")
+        met = met.select(F.col("node").alias("a"), "head.b", "component", "head.other").distinct()
+        if compared is not None:
+            met = met.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(_candidates(met, sketches))
+        both = pairs.select("a", "b").union(pairs.select("b", "a"))
+        compared = both if compared is None else compared.union(both)
         found = stored(_links(pairs, bags))
-        if found.isEmpty():
+        if not found.isEmpty():
+            merged = components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
+            labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+            labels = stored(labels)
+            labelled = open_members.drop("component").join(labels, "node")  # a bucket of one component stays one
+            undecided = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+            open_members = stored(labelled.join(undecided.select("bucket"), "bucket"))
+        elif turn >= ORIGINALS_FIRST:
             break
-        merged = components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
-        labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
-        labels = stored(labels)
-        labelled = members.join(labels, "node")
-        undecided = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        open_members = stored(labelled.join(undecided.select("bucket"), "bucket"))
-        turn += 1
-        heads = F.array(*(F.min(F.struct(F.xxhash64("node", F.lit(turn * PARTNERS + i)), node.alias("node")))["node"] for i in range(PARTNERS)))
+        meeting = open_members
 
     known = signed.select("doc_id", "node")
     known = stored(known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node")))
