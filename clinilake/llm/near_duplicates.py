@@ -11,11 +11,12 @@ its height is below the shingle's weight. A register keeps its earliest point, a
 a process ends once it is later than all registers. Two signatures then agree in a
 register with exactly the probability of the weighted overlap.
 
-Bands of registers that agree make candidates. Each document first meets the one that
-most candidates share, in its largest bucket, never all with all. Buckets whose documents
-aren't in one class then compare them with others, a few in each round, until a round
-finds no more links. A comparison looks at one byte of each register, and counts the
-shingles themselves only if enough of them agree.
+Documents that agree in a band of registers share a bucket. Each document first meets the
+one that most candidates share, which puts nearly all copies into the class of their
+original. Where the documents of a bucket are still in several classes, every two of
+different classes are then compared, so no link between classes is missed. Large buckets
+are compared in tiles of a bounded size. A comparison looks at one byte of each register,
+and counts the shingles themselves only if enough of them agree.
 
 Texts of one to four words are one shingle. Equal texts are always in one class,
 except null texts, which are alone in theirs. Texts without a word are only
@@ -25,7 +26,7 @@ duplicates of equal texts. Repeated rows are equal texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +48,16 @@ BAND_REGISTERS = 4
 #: Registers of 96 in which two documents agree at least to have their shingles counted; at an overlap of 0.8, they agree in 77 on average, and in fewer than 56 in one case of a million.
 AGREEING = 56
 
-#: Others of its bucket that a document is compared with in each further round.
-PARTNERS = 2
-
 #: Rounds in which documents meet likely originals: in their largest bucket, then in all that are undecided.
-ORIGINALS_FIRST = 2
+ORIGINAL_ROUNDS = 2
+
+#: Documents of a bucket that are compared with each other in one go; larger buckets are cut into parts of this size.
+TILE_MEMBERS = 2000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+PAIR = "a long, b long, component long, other long"
+
 
 def shingles(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every shingle."""
@@ -159,7 +162,41 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidates(met: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those pairs ``a, b`` whose signatures agree often enough."""
     left, right = sketches.toDF("a", "left"), sketches.toDF("b", "right")
-    return met.join(left, "a").join(right, "b").select("a", "b", "component", "other", "left", "right").mapInArrow(_alike, "a long, b long, component long, other long")
+    return met.join(left, "a").join(right, "b").select("a", "b", "component", "other", "left", "right").mapInArrow(_alike, PAIR)
+
+
+def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different components with signatures alike, from rows that are sorted by tile."""
+    waiting = None
+    for batch in chain(batches, [None]):
+        rows = waiting if batch is None else pa.concat_batches([waiting, batch]) if waiting else batch
+        if rows is None:
+            return
+        tile, node, component = (rows.column(name).to_numpy() for name in ("tile", "node", "component"))
+        ready = len(tile) if batch is None else int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
+        waiting = rows.slice(ready)  # the last tile may go on in the next batch
+        sketch = np.frombuffer(b"".join(rows.column("sketch").slice(0, ready).to_pylist()), np.uint8).reshape(ready, -1)
+        first, apart = np.arange(ready), 1
+        while len(first := first[first + apart < ready]) and len(first := first[tile[first] == tile[first + apart]]):
+            a = first[component[first] != component[first + apart]]
+            a = a[(sketch[a] == sketch[a + apart]).sum(1) >= AGREEING]
+            b = a + apart
+            if len(a):
+                yield pa.record_batch([pa.array(x) for x in (node[a], node[b], component[a], component[b])], names=["a", "b", "component", "other"])
+            apart += 1
+
+
+def _all_candidates(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of different components that share a bucket and whose signatures agree often enough.
+
+    A bucket of n parts is n * (n + 1) / 2 tiles, one for every two parts.
+    """
+    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_MEMBERS).cast("int").alias("parts"))
+    placed = members.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.select("node", "component", F.xxhash64("bucket", F.least("part", "with"), F.greatest("part", "with")).alias("tile"))
+    tiles = placed.join(sketches, "node").select("tile", "node", "component", "sketch").repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(_compare_tiles, PAIR).dropDuplicates(["a", "b"])
 
 
 def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -185,35 +222,25 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     bags = nodes.join(mates.select("node"), "node").select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
     bags = stored(bags.groupBy("node").agg(F.first("shingles").alias("shingles")))
 
-    node = F.struct(F.col("component").alias("other"), F.col("node").alias("b"))
     labels = mates.select("node", F.col("node").alias("component"))
-    open_members = stored(members.join(mates.select("node", "mates"), "node").withColumn("component", F.col("node")))
+    open_members = members.join(mates.select("node", "mates"), "node").withColumn("component", F.col("node"))
     meeting = mates.withColumn("component", F.col("node"))
-    compared = None
-    for turn in count():
-        if turn < ORIGINALS_FIRST:
-            heads = [F.max(F.struct("mates", node.alias("node")))["node"]]
+    original = F.max(F.struct("mates", F.struct(F.col("component").alias("other"), F.col("node").alias("b")).alias("node")))["node"]
+    for turn in range(ORIGINAL_ROUNDS + 1):
+        if turn < ORIGINAL_ROUNDS:
+            met = meeting.join(open_members.groupBy("bucket").agg(original.alias("head")), "bucket").filter("component <> head.other")
+            met = met.select(F.col("node").alias("a"), "head.b", "component", "head.other").distinct()
+            pairs = stored(_candidates(met, sketches))
         else:
-            heads = [F.min(F.struct(F.xxhash64("node", F.lit(turn * PARTNERS + i)), node.alias("node")))["node"] for i in range(PARTNERS)]
-        chosen = open_members.groupBy("bucket").agg(F.array(*heads).alias("heads")).select("bucket", F.explode("heads").alias("head"))
-        met = meeting.join(chosen, "bucket").filter("component <> head.other")
-        met = met.select(F.col("node").alias("a"), "head.b", "component", "head.other").distinct()
-        if compared is not None:
-            met = met.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(_candidates(met, sketches))
-        both = pairs.select("a", "b").union(pairs.select("b", "a"))
-        compared = both if compared is None else compared.union(both)
+            pairs = stored(_all_candidates(open_members, sketches))
         found = stored(_links(pairs, bags))
-        if not found.isEmpty():
-            merged = components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
-            labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
-            labels = stored(labels)
+        merged = components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
+        labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+        labels = stored(labels)
+        if turn < ORIGINAL_ROUNDS:
             labelled = open_members.drop("component").join(labels, "node")  # a bucket of one component stays one
             undecided = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-            open_members = stored(labelled.join(undecided.select("bucket"), "bucket"))
-        elif turn >= ORIGINALS_FIRST:
-            break
-        meeting = open_members
+            open_members = meeting = stored(labelled.join(undecided.select("bucket"), "bucket"))
 
     known = signed.select("doc_id", "node")
     known = stored(known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node")))
