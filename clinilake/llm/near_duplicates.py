@@ -15,8 +15,9 @@ Documents that agree in a band of registers share a bucket. Each document first
 one that most candidates share, which puts nearly all copies into the class of their
 original. Where the documents of a bucket are still in several classes, every two of
 different classes are then compared, so no link between classes is missed. Large buckets
-are compared in tiles of a bounded size. A comparison looks at one byte of each register,
-and counts the shingles themselves only if enough of them agree.
+are compared in tiles of a bounded size. A comparison looks at a sketch: one byte of each
+register, and how many shingles fall into each of some bins. The shingles themselves are
+compared only if enough registers agree and the bins allow an overlap of 0.8.
 
 Texts of one to four words are one shingle. Equal texts are always in one class,
 except null texts, which are alone in theirs. Texts without a word are only
@@ -48,6 +49,9 @@ BAND_REGISTERS = 4
 #: Registers of 96 in which two documents agree at least to have their shingles counted; at an overlap of 0.8, they agree in 77 on average, and in fewer than 56 in one case of a million.
 AGREEING = 56
 
+#: Bins of a sketch; a count above 255 is kept as 255.
+BINS = 256
+
 #: Rounds in which documents meet likely originals: in their largest bucket, then in all that are undecided.
 ORIGINAL_ROUNDS = 2
 
@@ -112,12 +116,36 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches_of(found: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A row of bytes for each signature: one of each register, then the shingles in each bin."""
+    bins = np.bincount(owner * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=len(found) * BINS)
+    return np.hstack([mix(found).astype(np.uint8), np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)])
+
+
+def may_be_near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether the bags of two sketches can overlap by 0.8, for each row.
+
+    Two bags share at most the smaller count of each bin, so this bound rules out no near duplicate.
+    It says nothing where both counts of a bin are cut off.
+    """
+    registers = BANDS * BAND_REGISTERS
+    near = (x[:, :registers] == y[:, :registers]).sum(1) >= AGREEING
+    at = np.flatnonzero(near)
+    x, y = x[at, registers:], y[at, registers:]
+    least = np.minimum(x, y)
+    shared = least.sum(1, dtype=np.int64)
+    total = x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64) - shared
+    near[at] = (shared >= SIMILARITY * total) | (least == 255).any(1)
+    return near
+
+
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
             worded = np.diff(texts.word_bounds) > 0
-            found = signatures(*shingles(texts), len(texts))
-            keys, sketches = band_keys(found), mix(found).astype(np.uint8)
+            owner, hashes = shingles(texts)
+            found = signatures(owner, hashes, len(texts))
+            keys, sketches = band_keys(found), sketches_of(found, owner, hashes)
             bounds = np.concatenate([[0], np.cumsum(np.where(worded, BANDS, 0))])
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[worded].ravel()))
             sketches = pa.array([row.tobytes() for row in sketches], pa.binary())
@@ -152,21 +180,24 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["component", "other"]).filter(pa.array(near, pa.bool_()))
 
 
+def _bytes(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), BANDS * BAND_REGISTERS + BINS)
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8) for name in ("left", "right"))
-        agreeing = (x == y).reshape(batch.num_rows, BANDS * BAND_REGISTERS).sum(1)
-        yield batch.select(["a", "b", "component", "other"]).filter(pa.array(agreeing >= AGREEING))
+        near = may_be_near(_bytes(batch.column("left")), _bytes(batch.column("right")))
+        yield batch.select(["a", "b", "component", "other"]).filter(pa.array(near, pa.bool_()))
 
 
 def _candidates(met: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Those pairs ``a, b`` whose signatures agree often enough."""
+    """Those pairs ``a, b`` whose sketches allow an overlap of 0.8."""
     left, right = sketches.toDF("a", "left"), sketches.toDF("b", "right")
     return met.join(left, "a").join(right, "b").select("a", "b", "component", "other", "left", "right").mapInArrow(_alike, PAIR)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components with signatures alike, from rows that are sorted by tile."""
+    """Pairs of different components whose sketches allow an overlap of 0.8, from rows that are sorted by tile."""
     waiting = None
     for batch in chain(batches, [None]):
         rows = waiting if batch is None else pa.concat_batches([waiting, batch]) if waiting else batch
@@ -175,11 +206,11 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         tile, node, component = (rows.column(name).to_numpy() for name in ("tile", "node", "component"))
         ready = len(tile) if batch is None else int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
         waiting = rows.slice(ready)  # the last tile may go on in the next batch
-        sketch = np.frombuffer(b"".join(rows.column("sketch").slice(0, ready).to_pylist()), np.uint8).reshape(ready, -1)
+        sketch = _bytes(rows.column("sketch").slice(0, ready))
         first, apart = np.arange(ready), 1
         while len(first := first[first + apart < ready]) and len(first := first[tile[first] == tile[first + apart]]):
             a = first[component[first] != component[first + apart]]
-            a = a[(sketch[a] == sketch[a + apart]).sum(1) >= AGREEING]
+            a = a[may_be_near(sketch[a], sketch[a + apart])]
             b = a + apart
             if len(a):
                 yield pa.record_batch([pa.array(x) for x in (node[a], node[b], component[a], component[b])], names=["a", "b", "component", "other"])
@@ -187,7 +218,7 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _all_candidates(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs of different components that share a bucket and whose signatures agree often enough.
+    """All pairs of different components that share a bucket and whose sketches allow an overlap of 0.8.
 
     A bucket of n parts is n * (n + 1) / 2 tiles, one for every two parts.
     """
