@@ -52,9 +52,6 @@ AGREEING = 56
 #: Bins of a sketch; a count above 255 is kept as 255.
 BINS = 256
 
-#: Rounds in which documents meet likely originals: in their largest bucket, then in all that are undecided.
-ORIGINAL_ROUNDS = 2
-
 #: Documents of a bucket that are compared with each other in one go; larger buckets are cut into parts of this size.
 TILE_MEMBERS = 2000
 
@@ -237,6 +234,12 @@ def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("component", "other", "left", "right").mapInArrow(_near, "component long, other long")
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of each node once the links between components are followed."""
+    joined = components(links.toDF("a", "b")).toDF("component", "joined")
+    return stored(labels.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``doc_id, text``; a class is named by its smallest doc_id."""
     # equal texts are one node; 64-bit hashes of ten billion texts have about three collisions
@@ -253,25 +256,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     bags = nodes.join(mates.select("node"), "node").select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
     bags = stored(bags.groupBy("node").agg(F.first("shingles").alias("shingles")))
 
-    labels = mates.select("node", F.col("node").alias("component"))
-    open_members = members.join(mates.select("node", "mates"), "node").withColumn("component", F.col("node"))
-    meeting = mates.withColumn("component", F.col("node"))
-    original = F.max(F.struct("mates", F.struct(F.col("component").alias("other"), F.col("node").alias("b")).alias("node")))["node"]
-    for turn in range(ORIGINAL_ROUNDS + 1):
-        if turn < ORIGINAL_ROUNDS:
-            met = meeting.join(open_members.groupBy("bucket").agg(original.alias("head")), "bucket").filter("component <> head.other")
-            met = met.select(F.col("node").alias("a"), "head.b", "component", "head.other").distinct()
-            pairs = stored(_candidates(met, sketches))
-        else:
-            pairs = stored(_all_candidates(open_members, sketches))
-        found = stored(_links(pairs, bags))
-        merged = components(found.select(F.col("component").alias("a"), F.col("other").alias("b")))
-        labels = labels.join(merged.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
-        labels = stored(labels)
-        if turn < ORIGINAL_ROUNDS:
-            labelled = open_members.drop("component").join(labels, "node")  # a bucket of one component stays one
-            undecided = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-            open_members = meeting = stored(labelled.join(undecided.select("bucket"), "bucket"))
+    original = F.max(F.struct("mates", "node"))["node"].alias("b")
+    originals = members.join(mates.select("node", "mates"), "node").groupBy("bucket").agg(original)
+    met = mates.join(originals, "bucket").filter("node <> b").select(F.col("node").alias("a"), "b", F.col("node").alias("component"), F.col("b").alias("other"))
+    labels = _merged(mates.select("node", F.col("node").alias("component")), _links(stored(_candidates(met, sketches)), bags))
+
+    labelled = members.join(labels, "node")
+    undecided = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    undecided = stored(labelled.join(undecided.select("bucket"), "bucket"))
+    labels = _merged(labels, _links(stored(_all_candidates(undecided, sketches)), bags))
 
     known = signed.select("doc_id", "node")
     known = stored(known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node")))
