@@ -49,8 +49,9 @@ BAND_REGISTERS = 4
 #: Registers of 96 in which two documents agree at least to have their shingles counted; at an overlap of 0.8, they agree in 77 on average, and in fewer than 56 in one case of a million.
 AGREEING = 56
 
-#: Bins of a sketch; a count above 255 is kept as 255.
+#: Bins of a sketch, and the largest count that one keeps.
 BINS = 256
+MOST = 65535
 
 #: Documents of a bucket that are compared with each other in one go; larger buckets are cut into parts of this size.
 TILE_MEMBERS = 2000
@@ -114,9 +115,9 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 
 def sketches_of(found: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """A row of bytes for each signature: one of each register, then the shingles in each bin."""
+    """A row of bytes for each signature: one of each register, then two for the shingles in each bin."""
     bins = np.bincount(owner * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=len(found) * BINS)
-    return np.hstack([mix(found).astype(np.uint8), np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)])
+    return np.hstack([mix(found).astype(np.uint8), np.minimum(bins, MOST).astype(np.uint16).reshape(-1, BINS).view(np.uint8)])
 
 
 def may_be_near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -128,11 +129,11 @@ def may_be_near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     registers = BANDS * BAND_REGISTERS
     near = (x[:, :registers] == y[:, :registers]).sum(1) >= AGREEING
     at = np.flatnonzero(near)
-    x, y = x[at, registers:], y[at, registers:]
+    x, y = (sketch[at][:, registers:].view(np.uint16) for sketch in (x, y))
     least = np.minimum(x, y)
     shared = least.sum(1, dtype=np.int64)
     total = x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64) - shared
-    near[at] = (shared >= SIMILARITY * total) | (least == 255).any(1)
+    near[at] = (shared >= SIMILARITY * total) | (least == MOST).any(1)
     return near
 
 
@@ -178,7 +179,7 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bytes(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), BANDS * BAND_REGISTERS + BINS)
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), BANDS * BAND_REGISTERS + 2 * BINS)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
