@@ -95,6 +95,35 @@ def test_near_duplicate_classes(docs, rows):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({i for i in classes if i not in (1, 2)})
 
 
+def test_near_duplicate_classes_miss_no_link(spark, monkeypatch):
+    """Made-up copies of copies, which drift away from their originals, against a comparison of all pairs."""
+    pick, texts = random.Random(11), []
+    for family in range(6):
+        text = prose(100 + family, 120).split() + ["again"] * (400 if family == 5 else 0)
+        for _ in range(40):
+            texts.append(" ".join(text))
+            text = list(pick.choice(texts[-5:]).split()) if len(texts) % 40 > 5 else text[:]
+            for at in pick.sample(range(120), pick.randint(1, 4)):
+                text[at] = f"new{pick.randrange(10**6)}"
+    bags = [Counter(zip(*(text.split()[i:] for i in range(5)))) for text in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = (bags[a] & bags[b]).total()
+            if expected[a] != expected[b] and shared >= 0.8 * (bags[a].total() + bags[b].total() - shared):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    assert 6 < len(set(expected)) < len(texts)
+
+    monkeypatch.setattr(near_duplicates, "TILE_MEMBERS", 5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert dict(map(tuple, found.collect())) == dict(enumerate(expected))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_signatures_estimate_weighted_overlap():
     draw = np.random.default_rng(3)
     a, b = (np.repeat(np.arange(60, dtype=np.uint64), draw.integers(1, 9, 60)) for _ in range(2))
