@@ -141,13 +141,10 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
             worded = np.diff(texts.word_bounds) > 0
-            owner, hashes = shingles(texts)
-            found = signatures(owner, hashes, len(texts))
-            keys, sketches = band_keys(found), sketches_of(found, owner, hashes)
+            keys = band_keys(signatures(*shingles(texts), len(texts)))
             bounds = np.concatenate([[0], np.cumsum(np.where(worded, BANDS, 0))])
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[worded].ravel()))
-            sketches = pa.array([row.tobytes() for row in sketches], pa.binary())
-            yield pa.record_batch([part.column("doc_id"), part.column("node"), lists, sketches], names=["doc_id", "node", "bands", "sketch"])
+            yield pa.record_batch([part.column("doc_id"), part.column("node"), lists], names=["doc_id", "node", "bands"])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +154,9 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(len(texts) + 1))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes[order].view(np.int64)))
-            yield pa.record_batch([part.column("node"), lists], names=["node", "shingles"])
+            sketches = sketches_of(signatures(owner, hashes, len(texts)), owner, hashes)
+            sketches = pa.array([row.tobytes() for row in sketches], pa.binary())
+            yield pa.record_batch([part.column("node"), sketches, lists], names=["node", "sketch", "shingles"])
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -245,7 +244,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every row of ``doc_id, text``; a class is named by its smallest doc_id."""
     # equal texts are one node; 64-bit hashes of ten billion texts have about three collisions
     nodes = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
-    signed = stored(nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>, sketch binary"))
+    signed = stored(nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>"))
     rows = signed.select("node", F.explode("bands").alias("bucket"))
     shared = stored(rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("bucket"))
     members = stored(rows.join(shared, "bucket").distinct())
@@ -253,9 +252,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", "bucket"))["bucket"].alias("bucket")
     mates = stored(members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("mates"), largest))
-    sketches = stored(signed.join(mates.select("node"), "node").groupBy("node").agg(F.first("sketch").alias("sketch")))
-    bags = nodes.join(mates.select("node"), "node").select("node", "text").mapInArrow(_shingle_rows, "node long, shingles array<long>")
-    bags = stored(bags.groupBy("node").agg(F.first("shingles").alias("shingles")))
+    # the join has put equal texts into one task already, so only one of them goes on
+    texts = nodes.join(mates.select("node"), "node").groupBy("node").agg(F.first("text").alias("text"))
+    prepared = stored(texts.mapInArrow(_shingle_rows, "node long, sketch binary, shingles array<long>"))
+    sketches, bags = prepared.select("node", "sketch"), prepared.select("node", "shingles")
 
     original = F.max(F.struct("mates", "node"))["node"].alias("b")
     originals = members.join(mates.select("node", "mates"), "node").groupBy("bucket").agg(original)
