@@ -27,8 +27,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose text isn't shown or isn't prose.
-SILENT = frozenset("audio button canvas datalist head iframe map math noscript object option script select style svg template textarea title video".split())
+#: Elements whose text isn't shown or isn't prose. All that can stand in a head is among them, but not the head, whose end tag may be left out.
+SILENT = frozenset("audio button canvas datalist iframe map math noframes noscript object option script select style svg template textarea title video".split())
 #: Containers that aren't part of an article.
 ASIDE = frozenset("aside dialog footer form header menu nav".split())
 #: Words in a container's class or id that say the same, and those that speak for it.

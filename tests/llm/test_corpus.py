@@ -210,6 +210,12 @@ def test_main_text_of_broken_pages():
     assert main_text.main_text(None) == main_text.main_text("<nav>menu</nav>") == ""
 
 
+def test_main_text_without_the_end_tag_of_the_head():
+    article = "<article><h1>A</h1><p>First, with some words, and more, as ever.</article>"
+    for page in (f"<head><title>T</title><body>{article}", f"<head><meta charset=utf-8><style>p {{}}</style><title>T</title>{article}"):
+        assert main_text.main_text(page) == "A\nFirst, with some words, and more, as ever."
+
+
 def test_archives_store_repeated_payloads_once(spark, tmp_path):
     # made-up archives of both versions
     def arc(version: int, pages: list[tuple[int, bytes]]) -> bytes:
