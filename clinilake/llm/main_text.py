@@ -2,9 +2,11 @@
 
 Each paragraph earns points for its length and its commas. Its container gets
 them in full, the one above half, and those further up less. A container's score
-is then discounted by the share of its text that is links. The best container is
-kept with those beside it that score well, without the menus, notices, adverts,
-forms and comments inside them.
+is then discounted by the share of its text that is links. The best container only
+tells where the article is: the ``article`` or ``main`` element around it is kept as a
+whole, and so are other articles beside it that score well. On pages without such
+elements, all that stands beside the best container is kept, unless it is mostly
+links. Menus, notices, adverts, forms and comments are left out everywhere.
 
 A null page is empty. Broken markup is read as browsers do in the common cases:
 open paragraphs, missing end tags, stray signs. The result has one line for each
@@ -53,7 +55,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: How many containers above a paragraph get points for it.
 REACH = 5
 
-#: Share of the best score from which a container beside the best one is kept.
+#: Share of an article's score from which another article beside it is kept.
 SIBLING_SHARE = 0.2
 
 DECLARATION = re.compile(r"<!\[[^>]*>?")
@@ -152,6 +154,15 @@ class Page(HTMLParser):
                 self.linked += len(data)
 
 
+def outermost(element: Element | None, tag: str) -> Element | None:
+    """The outermost element with this tag that is or holds ``element``."""
+    found = None
+    while element is not None:
+        found = element if element.tag == tag else found
+        element = element.above
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's main text, one a line."""
     page = Page(html or "")
@@ -173,14 +184,21 @@ def main_text(html: str | None) -> str:
     def rated(e: Element) -> float:
         return e.score * (1 - (links[e.last] - links[e.first]) / max(1, lengths[e.last] - lengths[e.first]))
 
+    def mostly_links(first: int, last: int) -> bool:
+        return 2 * (links[last] - links[first]) > lengths[last] - lengths[first]
+
     best = max(page.elements, key=rated)
-    top = rated(best)
-    if top <= 0:
+    if rated(best) <= 0:
         return ""
-    kept = [best]
-    if best.above is not None:
-        kept = [e for e in page.elements if e is best or e.above is best.above and e.tag == best.tag and not e.aside and rated(e) >= SIBLING_SHARE * top]
-    return "\n".join([text for e in kept for text, _, element in page.blocks[e.first : e.last] if not element.aside])
+    if article := outermost(best, "article"):
+        least = SIBLING_SHARE * rated(article)
+        kept = [(e.first, e.last) for e in page.elements if e is article or e.above is article.above and e.tag == "article" and not e.aside and rated(e) >= least]
+    elif main := outermost(best, "main"):
+        kept = [(main.first, main.last)]
+    else:
+        kept = [(e.first, e.last) for e in page.elements if e.above is best.above and (e is best or e.tag in HEADINGS or not mostly_links(e.first, e.last))]
+        kept += [(i, i + 1) for i, (_, _, element) in enumerate(page.blocks) if element is best.above and not mostly_links(i, i + 1)]
+    return "\n".join([text for first, last in sorted(kept) for text, _, element in page.blocks[first:last] if not element.aside])
 
 
 EXTRACTED = "page_id long, url string, text string, n_chars long"

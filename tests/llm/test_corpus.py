@@ -216,6 +216,14 @@ def test_main_text_without_the_end_tag_of_the_head():
         assert main_text.main_text(page) == "A\nFirst, with some words, and more, as ever."
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_keeps_unequal_sections(tag):
+    long = [f"Paragraph {i} of the long section, with commas, and some more words." for i in range(10)]
+    sections = f"<section><h2>Long</h2>{''.join(f'<p>{x}' for x in long)}</section><section><h2>Short</h2><p>Only one here.</section>"
+    page = f"<body><nav><a href=/>Home</a></nav><{tag}><h1>A</h1><p>The lead.</p>{sections}<div class=comments><p>I, too, think so.</div></{tag}><footer>All rights reserved</footer>"
+    assert main_text.main_text(page).split("\n") == ["A", "The lead.", "Long", *long, "Short", "Only one here."]
+
+
 def test_archives_store_repeated_payloads_once(spark, tmp_path):
     # made-up archives of both versions
     def arc(version: int, pages: list[tuple[int, bytes]]) -> bytes:
