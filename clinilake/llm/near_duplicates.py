@@ -240,8 +240,8 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return stored(labels.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")))
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, class_id`` for every row of ``doc_id, text``; a class is named by its smallest doc_id."""
+def _components(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the hash of the text as ``node`` and its ``component`` for every row of ``doc_id, text``; null texts have neither."""
     # equal texts are one node; 64-bit hashes of ten billion texts have about three collisions
     nodes = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
     signed = stored(nodes.mapInArrow(_band_rows, "doc_id long, node long, bands array<long>"))
@@ -267,19 +267,29 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     undecided = stored(labelled.join(undecided.select("bucket"), "bucket"))
     labels = _merged(labels, _links(stored(_all_candidates(undecided, sketches)), bags))
 
-    known = signed.select("doc_id", "node")
-    known = stored(known.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node")))
-    names = known.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id"))
-    return known.join(names, "node", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    known = signed.select("doc_id", "node").join(labels, "node", "left")
+    return stored(known.select("doc_id", "node", F.coalesce("component", "node").alias("component")))
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` for every row of ``doc_id, text``; a class is named by its smallest doc_id."""
+    known = _components(docs).select("doc_id", "component")
+    names = known.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    return known.join(names, "component", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each class, that with the smallest doc_id, with its columns as they came.
+    """One row of each class, with its columns as they came: that with the smallest doc_id, or one without an id if no other is there.
 
-    Rows that share a doc_id are one document, whose first row stays.
+    Different texts stay even if they share a doc_id or have none. Rows without a text are no duplicates, and all stay.
     """
-    kept = near_duplicate_classes(docs).filter("doc_id <=> class_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first")
+    kept = _components(docs).filter("component is not null").groupBy("component").agg(first)
+    kept = stored(kept.select(F.xxhash64("first.doc_id", "first.node").alias("key")))
+    # repeated rows are dropped before the join, so that no task gets all of them
+    rows = docs.filter("text is not null").select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), F.struct("*").alias("row"))
+    rows = rows.groupBy("key").agg(F.first("row").alias("row")).join(kept, "key", "left_semi")
+    return rows.select("row.*").union(docs.filter("text is null"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

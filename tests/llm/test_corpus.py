@@ -95,6 +95,13 @@ def test_near_duplicate_classes(docs, rows):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({i for i in classes if i not in (1, 2)})
 
 
+def test_different_texts_stay_without_an_id_of_their_own(spark):
+    a, b, c, d = (prose(40 + i, 60) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (None, d), (8, c), (None, None), (None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    same(kept, [(None, a), (None, b), (7, c), (7, d), (None, None), (None, None)])
+
+
 def test_near_duplicate_classes_miss_no_link(spark, monkeypatch):
     """Made-up copies of copies, which drift away from their originals, against a comparison of all pairs."""
     pick, texts = random.Random(11), []
