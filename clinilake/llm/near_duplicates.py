@@ -240,6 +240,12 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return stored(labels.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")))
 
 
+def _texts_of(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, text`` of the wanted nodes. Copies go before the join, so that each task sends one of a text at most."""
+    texts = nodes.filter("node is not null").groupBy("node").agg(F.first("text").alias("text"))
+    return texts.join(wanted.select("node"), "node", "left_semi")
+
+
 def _components(docs: DataFrame) -> DataFrame:
     """``doc_id``, the hash of the text as ``node`` and its ``component`` for every row of ``doc_id, text``; null texts have neither."""
     # equal texts are one node; 64-bit hashes of ten billion texts have about three collisions
@@ -252,9 +258,7 @@ def _components(docs: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", "bucket"))["bucket"].alias("bucket")
     mates = stored(members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("mates"), largest))
-    # the join has put equal texts into one task already, so only one of them goes on
-    texts = nodes.join(mates.select("node"), "node").groupBy("node").agg(F.first("text").alias("text"))
-    prepared = stored(texts.mapInArrow(_shingle_rows, "node long, sketch binary, shingles array<long>"))
+    prepared = stored(_texts_of(nodes, mates).mapInArrow(_shingle_rows, "node long, sketch binary, shingles array<long>"))
     sketches, bags = prepared.select("node", "sketch"), prepared.select("node", "shingles")
 
     original = F.max(F.struct("mates", "node"))["node"].alias("b")

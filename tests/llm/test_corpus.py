@@ -131,6 +131,14 @@ def test_near_duplicate_classes_miss_no_link(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_copies_of_a_text_are_dropped_before_texts_are_joined(spark):
+    nodes = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, None)], "node long, text string")
+    texts = near_duplicates._texts_of(nodes, spark.createDataFrame([(1,), (3,)], "node long").hint("merge"))
+    same(texts, [(1, "a")])
+    plan = texts._jdf.queryExecution().sparkPlan().toString()
+    assert 0 <= plan.index("Join") < plan.index("first(text")
+
+
 def test_signatures_estimate_weighted_overlap():
     draw = np.random.default_rng(3)
     a, b = (np.repeat(np.arange(60, dtype=np.uint64), draw.integers(1, 9, 60)) for _ in range(2))
