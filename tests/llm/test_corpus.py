@@ -215,6 +215,17 @@ def test_nearest_vectors_reach_the_exact_result(spark):
     assert found == exact
 
 
+def test_nearest_vectors_in_windows_find_most(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "WINDOW_ROWS", 1)  # a tenth of each ordering, as for large tables
+    table = np.random.default_rng(6).normal(size=(3000, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors.nearest_vectors(vectors, "vec_id % 20 = 0").collect()}
+    products = table[::20] @ table.T
+    products[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    exact = {(20 * q, int(i)) for q, row in enumerate(products) for i in np.argsort(-row)[: nearest_vectors.NEAREST]}
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_main_text_of_broken_pages():
     page = """<html><head><title>T</title><script>x = "</p>"</script></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie notice">We use cookies, many, many, many of them, on all of our pages, always.</div>
