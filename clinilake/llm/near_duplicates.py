@@ -56,6 +56,9 @@ MOST = 65535
 #: Documents of a bucket that are compared with each other in one go; larger buckets are cut into parts of this size.
 TILE_MEMBERS = 2000
 
+#: Nodes that are broadcast at most, as 8-byte hashes.
+BROADCAST_NODES = 2_000_000
+
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 PAIR = "a long, b long, component long, other long"
@@ -229,7 +232,7 @@ def _all_candidates(members: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The components of those pairs ``a, b`` whose texts are near duplicates."""
-    left = bags.toDF("a", "left")
+    left = bags.toDF("a", "left").join(pairs.select("a"), "a", "left_semi")
     right = bags.toDF("b", "right").join(pairs.select("b"), "b", "left_semi")
     return pairs.join(left, "a").join(right, "b").select("component", "other", "left", "right").mapInArrow(_near, "component long, other long")
 
@@ -241,9 +244,17 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _texts_of(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, text`` of the wanted nodes. Copies go before the join, so that each task sends one of a text at most."""
-    texts = nodes.filter("node is not null").groupBy("node").agg(F.first("text").alias("text"))
-    return texts.join(wanted.select("node"), "node", "left_semi")
+    """``node, text`` of the wanted nodes.
+
+    As long as the wanted nodes can be broadcast, no other text leaves its task. Copies go before any other
+    join, so that each task sends one of a text at most.
+    """
+    rows, wanted = nodes.filter("node is not null"), wanted.select("node")
+    few = wanted.count() <= BROADCAST_NODES
+    if few:
+        rows = rows.join(F.broadcast(wanted), "node", "left_semi")
+    texts = rows.groupBy("node").agg(F.first("text").alias("text"))
+    return texts if few else texts.join(wanted, "node", "left_semi")
 
 
 def _components(docs: DataFrame) -> DataFrame:
