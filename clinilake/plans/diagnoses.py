@@ -71,4 +71,4 @@ def chapter_code_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diagnosis_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart data: ranked top chapters, largest first."""
-    return ranked(diagnosis_frequency(spark, tables_dir))
+    return ranked(top_chapters(patients_per_chapter(_by_range(spark, tables_dir))))

@@ -86,10 +86,14 @@ def risk_cohort(labs: DataFrame, kept: DataFrame) -> DataFrame:
     return hba1c_ids(labs).intersect(variant_ids)
 
 
+def risk_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk_cohort(cleaned(spark, tables_dir, LABS, dedup=False), kept_variants(spark, tables_dir, dedup=False))
+
+
 def high_risk_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients with an HbA1c above 7.0 and a reliable pathogenic variant."""
-    ids = risk_cohort(cleaned(spark, tables_dir, LABS, dedup=False), kept_variants(spark, tables_dir, dedup=False))
-    return published(ids.select("patient_id", F.lit(RISK_REASON).alias("risk_reason")), tables_dir, "consumption", "high_risk_patients")
+    found = risk_patients(spark, tables_dir).select("patient_id", F.lit(RISK_REASON).alias("risk_reason"))
+    return published(found, tables_dir, "consumption", "high_risk_patients")
 
 
 def cohort_counts(cohort: DataFrame, m: DataFrame) -> DataFrame:
@@ -108,6 +112,6 @@ def cohort_counts(cohort: DataFrame, m: DataFrame) -> DataFrame:
 
 def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """High-risk count against all other master patients."""
-    return cohort_counts(high_risk_patients(spark, tables_dir), master(spark, tables_dir))
+    return cohort_counts(risk_patients(spark, tables_dir), master(spark, tables_dir))
 
 

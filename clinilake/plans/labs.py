@@ -20,7 +20,7 @@ from clinilake.operators.labs import (
     trends,
 )
 from clinilake.plans.inputs import cleaned, flagged_readings, lab_readings, ranges
-from clinilake.plans.workspace import published, run_root
+from clinilake.plans.workspace import lake_tables, published
 from clinilake.sources.files import scan_partitioned
 from clinilake.sources.tables import RAW_TABLE_IDENTITY, read_table
 
@@ -69,18 +69,22 @@ def lab_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published(report, tables_dir, "consumption", "lab_statistics")
 
 
-def lab_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty-bin value distributions of hba1c and creatinine with normal bounds."""
-    r = lab_readings(spark, tables_dir, tests=HISTOGRAM_TESTS)
-    h = histogram(r, "value", groups=("test",), count_name="reading_count")
-    # Test names are unique in the lookup, so at most one row per charted test.
-    bounds = ranges(spark, tables_dir).select(F.col("test_name").alias("test"), "normal_low", "normal_high")
-    return h.join(F.broadcast(bounds.filter(F.col("test").isin(list(HISTOGRAM_TESTS)))), "test", "left").select(
+def charted_values(rows: DataFrame, lab_ranges: DataFrame) -> DataFrame:
+    """Twenty-bin distributions of the charted tests' readings, with their normal bounds."""
+    charted = F.col("test").isin(list(HISTOGRAM_TESTS))
+    h = histogram(rows.filter(charted), "value", groups=("test",), count_name="reading_count")
+    bounds = lab_ranges.select(F.col("test_name").alias("test"), "normal_low", "normal_high").filter(charted)
+    return h.join(broadcast_if_small(bounds), "test", "left").select(
         F.col("test").alias("test_name"), "bin", "bin_low", "bin_high", "reading_count",
         F.col("normal_low").cast("double"), F.col("normal_high").cast("double"),
     )
 
 
+def lab_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-bin value distributions of hba1c and creatinine with normal bounds."""
+    return charted_values(lab_readings(spark, tables_dir, tests=HISTOGRAM_TESTS), ranges(spark, tables_dir))
+
+
 def hba1c_ids(labs: DataFrame, threshold: float = HBA1C_THRESHOLD, patient: str = "patient_ref") -> DataFrame:
     """Distinct ids with at least one hba1c value above ``threshold``."""
     hit = (normalize_label("test_name") == "hba1c") & (to_number("test_value") > threshold)
@@ -131,39 +135,20 @@ def refined_labs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refine_labs(cleaned(spark, tables_dir, LABS))
 
 
-# Target rows per written file in the partitioned lab folder.
+# Rows per written file at most in the partitioned lab folder.
 ROWS_PER_FILE = 1_000_000
 
 
 def write_partitioned_labs(refined: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Overwrite ``path`` with the labs partitioned by the test name as received.
-
-    Each test is split into ceil(rows / ``rows_per_file``) buckets by a
-    hash of the row identity, and rows are distributed on (test, bucket):
-    a task writes one bucket of one test, so a test holding a large share
-    of the feed is written by many tasks, and a small test gives one file.
-    The per-test bucket counts are one row per test name; their size is
-    known only at run time, so adaptive execution broadcasts them (or
-    splits skewed partitions of the lab side). A rerun replaces the folder.
+    """Write the labs to ``path``, partitioned by the test name as received.
+
+    Rows are dealt by test, and adaptive execution splits tests that are too large for a task, so a test
+    that holds a large share of the feed is written by many tasks, and a small one gives one file.
+    Without test names, the folder isn't partitioned. Rows already there are replaced.
     """
-    if "test_name" not in refined.columns:
-        refined.write.mode("overwrite").parquet(path)
-        return
-    buckets = refined.groupBy("test_name").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__buckets")
-    )
-    identity = [c for c in ("result_id", "received_at") if c in refined.columns] or refined.columns
-    spread = refined.join(buckets, "test_name", "left").withColumn(
-        "__bucket", F.pmod(F.xxhash64(*[F.col(c) for c in identity]), F.col("__buckets"))
-    )
-    (
-        spread.repartition("test_name", "__bucket")
-        .drop("__buckets", "__bucket")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy("test_name")
-        .parquet(path)
-    )
+    writer = refined.hint("rebalance", "test_name") if "test_name" in refined.columns else refined
+    writer = writer.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    (writer.partitionBy("test_name") if "test_name" in refined.columns else writer).parquet(path)
 
 
 REFINED_LAB_COLUMNS = (
@@ -180,18 +165,14 @@ def read_partitioned_labs(spark: SparkSession, path: str) -> DataFrame:
 
 def lab_results_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the refined lab table partitioned by test name, and read it back."""
-    path = f"{run_root(spark, tables_dir, 'lab_results_partitioned')}/refined/lab_results"
-    write_partitioned_labs(refined_labs(spark, tables_dir), path)
-    return read_partitioned_labs(spark, path)
+    store = lake_tables(spark, tables_dir)
+    store.write("refined/lab_results", refined_labs(spark, tables_dir), write_partitioned_labs)
+    return read_partitioned_labs(spark, store.path("refined/lab_results"))
 
 
 def scan_partitioned_lab_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the partitioned refined lab folder back, partition values as text."""
-    path = f"{run_root(spark, tables_dir, 'scan_partitioned_lab_results')}/refined/lab_results"
-    write_partitioned_labs(refined_labs(spark, tables_dir), path)
-    return read_partitioned_labs(spark, path)
-
-
+    return lab_results_partitioned(spark, tables_dir)
 
 
 LATE_AFTER_DAYS = 30

@@ -15,12 +15,14 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinilake.sources.versions import VersionedTables
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 # Version of the layout of job folders (stream checkpoints, stores). A
 # change of layout gets a new version, so state written by an older
 # layout in a long-lived shared folder is never misread.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,11 +43,14 @@ def shared_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
+def lake_tables(spark: SparkSession, input_dir: str) -> VersionedTables:
+    """The refined and consumption tables made from one input folder, named ``zone/table``."""
+    return VersionedTables(spark, run_root(spark, input_dir, "lake"))
+
+
 def published(df: DataFrame, tables_dir: str, zone: str, name: str) -> DataFrame:
-    """Write a table to a zone of the lake of ``tables_dir``, in place of an older one, and read it back."""
-    path = f"{run_root(df.sparkSession, tables_dir, 'lake')}/{zone}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace a table of the lake of ``tables_dir`` and read it back; results read from older versions stay whole."""
+    return lake_tables(df.sparkSession, tables_dir).write(f"{zone}/{name}", df)
 
 
 def run_root(spark: SparkSession, input_dir: str, job: str) -> str:

@@ -144,6 +144,16 @@ def list_top_level_files(spark: SparkSession, folder: str) -> list[tuple[str, st
     return sorted(out)
 
 
+def list_top_level(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]]:
+    """(name, full path, whether it is a folder) of each file, and each folder of part files, directly in ``folder``.
+
+    A folder of part files is named like a file, as in ``labs.parquet``; other folders are left out.
+    """
+    fs, hpath = _hadoop_fs(spark, folder)
+    found = [(st.getPath().getName(), st.getPath().toString(), st.isDirectory()) for st in fs.listStatus(hpath)]
+    return sorted(f for f in found if not f[2] or file_format(f[0]) in READABLE_FORMATS)
+
+
 def list_files_recursive(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
     """(name, full path, length) of every file below ``folder``."""
     fs, hpath = _hadoop_fs(spark, folder)
@@ -193,7 +203,7 @@ class DatasetCatalog:
 def load_datasets(
     spark: SparkSession, folder: str, count_rows: bool = True, names: tuple[str, ...] | None = None
 ) -> DatasetCatalog:
-    """One lazy scan per CSV, JSON or Parquet file at the top of ``folder``.
+    """One lazy scan per CSV, JSON or Parquet file, or folder of such part files, at the top of ``folder``.
 
     Other extensions are skipped. A file that cannot be read is reported
     with its error instead of failing the run; when two files give the
@@ -201,9 +211,10 @@ def load_datasets(
     The scans keep the schema they resolved, so later jobs skip inference.
     With ``names``, only those datasets are considered.
     """
+    found = list_top_level(spark, folder)
     files = [
         (name, path, file_format(name))
-        for name, path, _ in list_top_level_files(spark, folder)
+        for name, path, _ in found
         if file_format(name) in READABLE_FORMATS and (names is None or dataset_name(name) in names)
     ]
     names_seen: dict[str, int] = {}
@@ -224,7 +235,10 @@ def load_datasets(
             continue
         catalog.scans[ds] = df
         readable.append((ds, name, fmt, path))
-    counts = _row_counts(spark, readable) if count_rows else {}
+    folders = {path for _, path, is_folder in found if is_folder}
+    counts = _row_counts(spark, [r for r in readable if r[3] not in folders]) if count_rows else {}
+    if count_rows:
+        counts |= {path: _count_one(spark, path, fmt) for _, _, fmt, path in readable if path in folders}
     for ds, name, fmt, path in readable:
         n = counts.get(path)
         if isinstance(n, Exception):

@@ -9,7 +9,8 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
-from clinilake.plans.lake import LAKE_INPUTS, build_lake
+from clinilake.plans import manifest
+from clinilake.plans.lake import LAKE_INPUTS, build_lake, table_counts
 from clinilake.plans.manifest import archive_files, read_manifest, write_manifest
 from clinilake.sources.files import load_datasets, scan_csv, scan_json, scan_keyed_json, scan_partitioned
 
@@ -70,7 +71,7 @@ def test_archive_copies_bytes_and_reruns_in_place(spark, sf0001, tmp_path):
 
 def test_lake_zones_manifests_and_rerun(spark, sf0001, tmp_path):
     root = str(tmp_path / "lake")
-    paths = build_lake(spark, sf0001, root)
+    paths = build_lake(spark, sf0001, root, names=LAKE_INPUTS)
     for zone in (paths.raw, paths.refined, paths.consumption):
         assert (Path(zone) / "manifest.json").is_file()
     refined = read_manifest(spark, paths.refined)
@@ -91,7 +92,7 @@ def test_lake_zones_manifests_and_rerun(spark, sf0001, tmp_path):
     written = sorted(spark.read.parquet(f"{paths.consumption}/data_quality_metrics").collect())
     assert written == sorted(data_quality_metrics(spark, sf0001).collect())
     before = sorted((r.file_name, r.row_count) for r in read_manifest(spark, paths.consumption).collect())
-    build_lake(spark, sf0001, root, zones=("consumption",))
+    paths = build_lake(spark, sf0001, root, zones=("consumption",), names=LAKE_INPUTS)
     after = sorted((r.file_name, r.row_count) for r in read_manifest(spark, paths.consumption).collect())
     assert sum(n for _, n in before) == sum(n for _, n in after)
     assert spark.read.parquet(f"{paths.consumption}/anomaly_flags").columns == ["patient_id", "anomaly_type", "reason"]
@@ -120,3 +121,53 @@ def test_partitioned_lab_write_splits_large_tests(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.select(*back.columns).collect())
     files = list((tmp_path / "labs" / "test_name=hba1c").glob("*.parquet"))
     assert len(files) >= 4
+
+
+def test_lake_from_whatever_is_there(spark, tmp_path):
+    """Made-up exports: three registries in three formats, a table as a folder, a broken file, two event tables absent."""
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "site_alpha_patients.csv").write_text("Patient ID,first_name,last_name,sex,date_of_birth\n1,Ann,Lee,F,1980-01-02\n2,Bo,,M,NA\n")
+    (exports / "site_beta_patients.json").write_text('[{"patientID": "1", "name": {"given": "Anna", "family": "L"}, "gender": "F", "birthdate": "1/2/1980"}]')
+    spark.createDataFrame([("3", "Cy", "Z"), ("2", "Zed", "Z")], "patient_id string, first_name string, last_name string").coalesce(1).write.parquet(str(exports / "clinic_patients.parquet"))
+    labs = [("1", "hba1c", "8.1", "2024-01-01"), ("1", "hba1c", "7.5", "2024-02-01"), ("1", "hba1c", "7.5", "2024-02-01"), ("9", "tsh", "x", None)]
+    spark.createDataFrame(labs, "patient_ref string, test_name string, test_value string, collection_date string").repartition(2).write.parquet(str(exports / "site_gamma_lab_results.parquet"))
+    (exports / "diagnoses_icd10.csv").write_text("diagnosis_id,patient_id,icd10_code\n1,1,E11.9\n2,3,C50\n3,3,X1\n")
+    (exports / "icd10_chapters.csv").write_text("code_prefix,chapter,prefix_order\nE,Endocrine,1\nC,Tumours,2\n")
+    (exports / "medications_log.parquet").write_text("not parquet")
+    (exports / "notes.txt").write_text("kept in the raw zone only")
+    expected = {
+        ("raw", "site_alpha_patients"): 2, ("raw", "site_beta_patients"): 1, ("raw", "clinic_patients"): 2, ("raw", "site_gamma_lab_results"): 4,
+        ("raw", "diagnoses_icd10"): 3, ("raw", "icd10_chapters"): 2, ("raw", "medications_log"): None,
+        ("refined", "patients"): 3, ("refined", "final_dataset"): 5, ("refined", "lab_results"): 3,
+        ("consumption", "patient_summary"): 8, ("consumption", "diagnosis_frequency"): 3, ("consumption", "data_quality_metrics"): 5,
+    }
+    for _ in range(2):
+        lake = build_lake(spark, str(exports), str(tmp_path / "lake"))
+        assert {(r.zone, r.table_name): r.row_count for r in table_counts(spark, lake).collect()} == expected
+    assert list(lake.errors) == ["medications_log.parquet"]
+    master = {r.patient_id: (r.first_name, r.site) for r in spark.read.parquet(f"{lake.refined}/patients").collect()}
+    assert master == {"1": ("Ann", "alpha"), "2": ("Bo", "alpha"), "3": ("Cy", "unknown")}
+    chapters = {r.chapter: r.patient_count for r in spark.read.parquet(f"{lake.consumption}/diagnosis_frequency").collect()}
+    assert chapters == {"Endocrine": 1, "Tumours": 1, "unknown": 1}
+    for source in exports.rglob("*"):
+        if source.is_file() and not source.name.startswith(("_", ".")):
+            assert (tmp_path / "lake" / "raw" / source.relative_to(exports)).read_bytes() == source.read_bytes()
+    assert all((Path(zone) / "manifest.json").is_file() for zone in (lake.raw, lake.refined, lake.consumption))
+
+
+def test_empty_tables_keep_their_schema_in_the_manifest(spark, tmp_path):
+    spark.createDataFrame([], "a string, b long").coalesce(1).write.parquet(str(tmp_path / "zone" / "t"))
+    rows = write_manifest(spark, str(tmp_path / "zone"), str(tmp_path / "scratch")).collect()
+    assert [(r.row_count, r.schema) for r in rows] == [(0, {"a": "string", "b": "bigint"})]
+
+
+def test_large_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest, "RECORD_BYTES", 1000)
+    (tmp_path / "in").mkdir()
+    contents = {"small.csv": b"a\n1\n", "large.bin": bytes(range(256)) * 5000}
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    rows = archive_files(spark, str(tmp_path / "in"), str(tmp_path / "raw")).collect()
+    assert {r.file_name: (r.length, r.sha256) for r in rows} == {n: (len(c), hashlib.sha256(c).hexdigest()) for n, c in contents.items()}
+    assert all((tmp_path / "raw" / n).read_bytes() == c for n, c in contents.items())
