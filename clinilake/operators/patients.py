@@ -74,7 +74,8 @@ def conform_patients(cleaned: DataFrame, site: str, aliases: Mapping[str, str] =
     return renamed.select(*cols, F.lit(site).alias("site"))
 
 
-def _site_rank() -> F.Column:
+def site_rank() -> F.Column:
+    """The precedence of a row's site; unlisted sites come last."""
     rank = F.lit(len(SITE_PRECEDENCE))
     for i, s in reversed(list(enumerate(SITE_PRECEDENCE))):
         rank = F.when(F.col("site") == s, F.lit(i)).otherwise(rank)
@@ -92,7 +93,7 @@ def unify_patients(stacked: DataFrame) -> DataFrame:
     """
     best = F.min(
         F.struct(
-            _site_rank().alias("r"),
+            site_rank().alias("r"),
             *[F.col(c) for c in MASTER_COLUMNS[1:]],
             F.col("site"),
         )

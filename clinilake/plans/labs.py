@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinilake.functions import normalize_label, parse_timestamp, to_number
 from clinilake.operators import anomalies
+from clinilake.operators.cleaning import FILL_VALUE
 from clinilake.operators.distributions import histogram
 from clinilake.operators.joins import broadcast_if_small
 from clinilake.operators.labs import (
@@ -14,13 +15,15 @@ from clinilake.operators.labs import (
     approx_test_statistics,
     attach_ranges,
     lab_statistics_report,
+    outside_critical,
     outside_normal,
     refine_labs,
     per_test_statistics,
     trends,
 )
+from clinilake.operators.ranks import exact_quantiles
 from clinilake.plans.inputs import cleaned, flagged_readings, lab_readings, ranges
-from clinilake.plans.workspace import lake_tables, published
+from clinilake.plans.workspace import lake_tables, published, shared_root
 from clinilake.sources.files import scan_partitioned
 from clinilake.sources.tables import RAW_TABLE_IDENTITY, read_table
 
@@ -193,9 +196,54 @@ def lab_arrival_delays(spark: SparkSession, tables_dir: str, late_after_days: in
     ).filter(F.col("taken_at").isNotNull())
     # Both times are zone-free, so the difference needs no time zone.
     delay = F.timestamp_diff("MICROSECOND", F.col("taken_at"), F.col("received_at")) / 86_400_000_000
-    return r.withColumn("delay_days", delay).groupBy("test_name").agg(
+    shared_root(spark)
+    r = r.select("test_name", delay.alias("delay_days")).checkpoint()
+    counts = r.groupBy("test_name").agg(
         F.count(F.lit(1)).cast("long").alias("readings"),
         F.count_if(F.col("delay_days") > late_after_days).cast("long").alias("late_readings"),
         F.max("delay_days").alias("max_delay_days"),
-        F.median("delay_days").alias("median_delay_days"),
     )
+    return counts.join(exact_quantiles(r, "test_name", "delay_days", {"median_delay_days": 0.5}), "test_name")
+
+
+# Interquartile ranges beyond the quartiles at which a reading becomes an outlier, and the rounding allowed at the fence.
+FENCE_WIDTH = 1.5
+FENCE_SLACK = 1e-9
+
+
+def outliers(rows: DataFrame, group: str, value: str, width: float = FENCE_WIDTH) -> DataFrame:
+    """The rows beyond their group's quartiles by ``width`` interquartile ranges, with both fences."""
+    quartiles = exact_quantiles(rows, group, value, {"q1": 0.25, "q3": 0.75})
+    reach = width * (F.col("q3") - F.col("q1"))
+    fences = quartiles.select(group, (F.col("q1") - reach).alias("lower_fence"), (F.col("q3") + reach).alias("upper_fence"))
+    v, low, high = F.col(value), F.col("lower_fence"), F.col("upper_fence")
+    slack = lambda fence: FENCE_SLACK * F.greatest(F.lit(1.0), F.abs(fence))
+    return rows.join(broadcast_if_small(fences), group).filter((v < low - slack(low)) | (v > high + slack(high)))
+
+
+def lab_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from the quartiles of their test, also of tests without critical limits."""
+    shared_root(spark)
+    rows = lab_readings(spark, tables_dir).filter("value is not null").filter(F.col("test") != FILL_VALUE)
+    found = outliers(rows.checkpoint(), "test", "value")
+    return found.select("result_id", "received_at", "patient_id", F.col("test").alias("test_name"), F.col("value").alias("test_value"), "lower_fence", "upper_fence")
+
+
+ALERT_DAYS = 30
+
+
+def rolling_alerts(alerts: DataFrame, days: int = ALERT_DAYS) -> DataFrame:
+    """Alerts of each patient, test and day, and those of the ``days`` calendar days that end with it.
+
+    Alerts are counted by day first, so the moving frame holds days and not readings.
+    """
+    daily = alerts.groupBy("patient_id", "test_name", "collection_day").agg(F.count(F.lit(1)).alias("alerts"))
+    frame = Window.partitionBy("patient_id", "test_name").orderBy(F.unix_date("collection_day")).rangeBetween(1 - days, 0)
+    return daily.withColumn(f"alerts_{days}d", F.sum("alerts").over(frame))
+
+
+def critical_lab_alerts_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with critical readings, and how many there were in the 30 days up to each, to find patients who stay critical."""
+    rows = attach_ranges(lab_readings(spark, tables_dir, dedup=False), ranges(spark, tables_dir))
+    critical = rows.filter(outside_critical() & F.col("taken_at").isNotNull()).dropDuplicates(list(RAW_TABLE_IDENTITY[LABS]))
+    return rolling_alerts(critical.select("patient_id", F.col("test").alias("test_name"), F.to_date("taken_at").alias("collection_day")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinilake.plans.labs import read_partitioned_labs
 from clinilake.plans.workspace import run_root
 from clinilake.sources.tables import read_table, table_path
+from clinilake.sources.versions import VersionedTables
 from clinilake.streaming.labs import (
     LabStatisticsStore,
     critical_alert_stream,
@@ -16,6 +17,7 @@ from clinilake.streaming.labs import (
     refine_lab_stream,
     run_available,
 )
+from clinilake.streaming.merged import delivered_records, merge_lab_stream, current_lab_results, registry_history
 from clinilake.streaming.master import PatientMasterStore, merge_registry
 
 LABS = "site_gamma_lab_results"
@@ -76,3 +78,19 @@ def upsert_patient_master(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = read_table(spark, tables_dir, dataset)
         merge_registry(store, dataset, rows, delivery_id(dataset, rows))
     return store.current()
+
+
+def upsert_lab_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge arriving lab files into a table with the latest version of each result."""
+    root = run_root(spark, tables_dir, "upsert_lab_results")
+    store = VersionedTables(spark, f"{root}/store")
+    run_available(merge_lab_stream(spark, _source(tables_dir, LABS), store, f"{root}/checkpoints/labs"))
+    return current_lab_results(store).result()
+
+
+def patient_master_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the dated registry deliveries into the master's history."""
+    deliveries = read_table(spark, tables_dir, "registry_deliveries")
+    history = registry_history(VersionedTables(spark, f"{run_root(spark, tables_dir, 'patient_master_history')}/store"))
+    history.merge(delivery_id("registry_deliveries", deliveries), delivered_records(deliveries))
+    return history.result()

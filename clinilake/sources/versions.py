@@ -48,6 +48,9 @@ class VersionedTables:
                 return entry
         return {"tables": {}, "batches": []}
 
+    def exists(self, path: str) -> bool:
+        return self.fs.exists(self._path(path))
+
     def new_folder(self) -> str:
         """A folder for one run's tables, which nothing else writes to."""
         self._written.append(f"{self.root}/versions/{uuid4()}")
