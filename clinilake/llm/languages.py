@@ -15,8 +15,9 @@ alike, and columns other than those named are ignored.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,23 @@ SCRIPTS = (
 )
 SCRIPT_STARTS, SCRIPT_NUMBERS = np.array(SCRIPTS).T
 N_SCRIPTS = 14
+OTHER_SCRIPT = 8
+
+#: Trigram scores that are looked up at a time.
+SCORES_AT_ONCE = 1 << 20
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """For each code point 2 if it is a letter, 1 if it is a mark that belongs to one, else 0."""
+    kinds = {"L": 2, "M": 1}
+    return np.array([kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)], np.int8)
+
+
+def scripts_of(chars: np.ndarray) -> np.ndarray:
+    """The script of each letter or mark; 0 for digits, signs and white space."""
+    scripts, kinds = SCRIPT_NUMBERS[np.searchsorted(SCRIPT_STARTS, chars, "right") - 1], character_kinds()[chars]
+    return np.where(kinds == 0, 0, np.where((kinds == 2) & (scripts == 0), OTHER_SCRIPT, scripts))
 
 
 class Words(NamedTuple):
@@ -64,16 +82,18 @@ def words_of(texts: list[str]) -> Words:
     """Trigrams span a word with a blank on either side; letters are in lower case."""
     lowered = (" " + "  ".join(texts) + " ").replace("\u0130", "i").lower()  # the one letter that would become two
     chars = np.frombuffer(lowered.encode("utf-32-le"), np.uint32)
-    scripts = SCRIPT_NUMBERS[np.searchsorted(SCRIPT_STARTS, chars, "right") - 1]
+    scripts = scripts_of(chars)
     letter = scripts > 0
     edges = np.diff(letter.astype(np.int8), prepend=0)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     lengths = ends - starts
+    sums = np.concatenate([[0], np.cumsum(character_kinds()[chars] == 2)])
+    letters = sums[ends] - sums[starts]
     blanked = np.where(letter, chars, 32).astype(np.uint64)
     mixed = (blanked[:-2] * np.uint64(0x9E3779B1) + blanked[1:-1] * np.uint64(0x85EBCA6B) + blanked[2:] * np.uint64(0xC2B2AE35)) & np.uint64(0xFFFFFFFF)
     buckets = ((mixed * np.uint64(0x27D4EB2F) & np.uint64(0xFFFFFFFF)) >> np.uint64(16)).astype(np.int64)
     text_starts = np.cumsum([0, *(len(t) + 2 for t in texts[:-1])])
-    return Words(buckets[letter[1:-1]], np.concatenate([[0], np.cumsum(lengths)]), scripts[starts], lengths, np.searchsorted(text_starts, starts, "right") - 1)
+    return Words(buckets[letter[1:-1]], np.concatenate([[0], np.cumsum(lengths)]), scripts[starts], letters, np.searchsorted(text_starts, starts, "right") - 1)
 
 
 class Model(NamedTuple):
@@ -122,7 +142,12 @@ def label_words(model: Model, words: Words, penalty: float = SWITCH_PENALTY) ->
     n, k = len(words.letters), len(model.languages)
     if not n or not k:
         return np.zeros(n, np.int64)
-    scores = np.add.reduceat(model.scores[words.trigrams], words.bounds[:-1])
+    scores, start = np.empty((n, k)), 0
+    while start < n:  # a long text has too many trigrams to look up at once
+        stop = max(start + 1, int(np.searchsorted(words.bounds, words.bounds[start] + SCORES_AT_ONCE // k, "right")) - 1)
+        a, b = words.bounds[start], words.bounds[stop]
+        scores[start:stop] = np.add.reduceat(model.scores[words.trigrams[a:b]], words.bounds[start:stop] - a)
+        start = stop
     uses = model.uses[words.scripts]
     scores[~uses & uses.any(1, keepdims=True)] = -1e6
     firsts = np.flatnonzero(np.diff(words.text, prepend=-1))
@@ -130,7 +155,7 @@ def label_words(model: Model, words: Words, penalty: float = SWITCH_PENALTY) ->
     order = np.argsort(-lengths, kind="stable")
     firsts, lengths = firsts[order], lengths[order]  # the texts that have an i-th word come first
     alive = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
-    came = np.full((n, k), -1, np.int8)  # the language before; -1 for no change
+    came = np.full((n, k), -1, np.int16)  # the language before; -1 for no change
     total = scores[firsts]
     for i in range(1, lengths[0]):
         live = alive[i]
@@ -167,19 +192,23 @@ def spans(model: Model, text: str) -> list[tuple[str, str]]:
 
 
 def _letters(text: str) -> np.ndarray:
-    return SCRIPT_NUMBERS[np.searchsorted(SCRIPT_STARTS, np.frombuffer(text.encode("utf-32-le"), np.uint32), "right") - 1] > 0
+    return scripts_of(np.frombuffer(text.encode("utf-32-le"), np.uint32)) > 0
 
 
 def predict(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
-    """The columns ``keep`` with the language of ``text`` and the share of its letters in that language."""
+    """The columns ``keep`` with the language of ``text`` and the share of its letters in that language.
+
+    Columns that are called like the results are replaced by them.
+    """
+    keep = [c for c in keep if c not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size depends on the number of languages only
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema), PREDICTED])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch in batches:
-            for part, _ in slices(batch):
-                words = words_of([t or "" for t in part.column("text").to_pylist()])
+            for part, _ in slices(batch, "text to label"):
+                words = words_of([t or "" for t in part.column("text to label").to_pylist()])
                 share = np.zeros((part.num_rows, len(names)))
                 if len(names) > 1:
                     np.add.at(share, (words.text, label_words(shared.value, words)), words.letters)
@@ -189,7 +218,7 @@ def predict(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
                 score = np.where(found == len(names) - 1, 0.0, share.max(1))
                 yield pa.record_batch([*(part.column(c) for c in keep), pa.array(names[found], pa.string()), pa.array(score)], names=[*keep, "lang_pred", "score"])
 
-    return docs.select(*keep, "text").mapInArrow(label, schema)
+    return docs.select(*keep, F.col("text").alias("text to label")).mapInArrow(label, schema)
 
 
 def held_out(doc_id: Column) -> Column:

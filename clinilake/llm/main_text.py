@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +35,19 @@ BLOCKS = frozenset(
 SILENT = frozenset("audio button canvas datalist iframe map math noframes noscript object option script select style svg template textarea title video".split())
 #: Containers that aren't part of an article.
 ASIDE = frozenset("aside dialog footer form header menu nav".split())
-#: Words in a container's class or id that say the same, and those that speak for it.
+#: Words in a container's class or id that say the same.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form header"
     " login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related reply replies respond share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
+#: Those for what readers write, which can be longer than the article.
+REMARK_NAMES = frozenset("comment comments disqus reply replies respond".split())
+#: Words that only say where or how, so that ``share-buttons`` is about sharing, but ``share-prices`` isn't.
+PLACE_NAMES = frozenset(
+    "area articles bar block body bottom box buttons container content feed group holder icons inner item items layout left link links list"
+    " main menu outer panel posts region right row section slot stories text thread top unit widget wrap wrapper zone".split()
+)
 #: A start tag ends an open element of these, up to the next of the others.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,11 +70,26 @@ DECLARATION = re.compile(r"<!\[[^>]*>?")
 NAME = re.compile(r"[a-z0-9]+")
 
 
+@lru_cache(10_000)
+def named_aside(names: str) -> frozenset[str]:
+    """The words by which a class or id says that something isn't part of an article."""
+    found = set()
+    for name in names.lower().split():
+        words = NAME.findall(name)
+        if words and words[-1] in ASIDE_NAMES:
+            found.add(words[-1])
+        elif words and words[0] in ASIDE_NAMES and all(w in PLACE_NAMES or w.isdigit() for w in words[1:]):
+            found.add(words[0])
+    return frozenset(found)
+
+
 class Element:
-    __slots__ = ("above", "aside", "first", "last", "score", "tag")
+    """A container. ``doubt`` says whether its tag or names speak against it: 0 no, 1 unless it holds most of the page, 2 always."""
+
+    __slots__ = ("above", "aside", "doubt", "first", "last", "score", "tag")
 
-    def __init__(self, tag: str, above: Element | None, aside: bool, first: int):
-        self.tag, self.above, self.aside, self.first, self.last, self.score = tag, above, aside, first, -1, 0.0
+    def __init__(self, tag: str, above: Element | None, doubt: int, first: int):
+        self.tag, self.above, self.doubt, self.first, self.last, self.score, self.aside = tag, above, doubt, first, -1, 0.0, False
 
 
 class Page(HTMLParser):
@@ -74,7 +97,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("html", None, False, 0)]
+        self.open = [Element("html", None, 0, 0)]
         self.elements = [self.open[0]]
         self.blocks: list[tuple[str, int, Element]] = []  # text, characters in links, container
         self.pieces: list[str] = []
@@ -126,9 +149,9 @@ class Page(HTMLParser):
             self.links = 0
             if tag not in EMPTY and tag not in ("html", "body"):
                 above = self.open[-1]
-                names = {n for k, v in attrs if k in ("class", "id") and v for n in NAME.findall(v.lower())} if attrs else ()
-                aside = above.aside or tag in ASIDE or bool(names and names & ASIDE_NAMES and not names & ARTICLE_NAMES)
-                self.open.append(Element(tag, above, aside, len(self.blocks)))
+                names = frozenset().union(*(named_aside(v) for k, v in attrs if k in ("class", "id") and v)) if attrs and tag not in HEADINGS else ()
+                doubt = 2 if tag in ASIDE and tag != "form" or names and names & REMARK_NAMES else int(tag == "form" or bool(names))
+                self.open.append(Element(tag, above, doubt, len(self.blocks)))
                 self.elements.append(self.open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -163,18 +186,40 @@ def outermost(element: Element | None, tag: str) -> Element | None:
     return found
 
 
+def mark_asides(page: Page, points: list[float]) -> None:
+    """Settle which elements aren't part of an article, with all inside them.
+
+    Forms and names like ``with-sidebar`` may surround a whole page. An element with more than half of all points
+    is therefore kept in spite of them if it is more than a note or two; readers' remarks count neither for it nor against it.
+    """
+    remarks, around = bytearray(len(points)), set()
+    for element in page.elements:
+        if element.tag in ("article", "main"):
+            above = element.above
+            while above and above not in around:
+                around.add(above)
+                above = above.above
+        if element.doubt == 2:
+            remarks[element.first : element.last] = b"\1" * (element.last - element.first)
+    sums = [0.0, *accumulate(0.0 if gone else worth for gone, worth in zip(remarks, points))]
+    for element in page.elements:  # the outer ones come first
+        most = 2 * (sums[element.last] - sums[element.first]) > sums[-1] and (element.last - element.first > 2 or element in around)
+        element.aside = bool(element.above and element.above.aside) or element.doubt == 2 or element.doubt == 1 and not most
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's main text, one a line."""
     page = Page(html or "")
-    for text, linked, element in page.blocks:
+    points = [(1 - linked / len(text)) * ((len(text) >= 25) + min(len(text) / 100, 3) + text.count(",")) for text, linked, _ in page.blocks]
+    mark_asides(page, points)
+    for worth, (text, linked, element) in zip(points, page.blocks):
         if element.aside:
             continue
-        points = (1 - linked / len(text)) * ((len(text) >= 25) + min(len(text) / 100, 3) + text.count(","))
         container = element.above if element.tag == "p" or element.tag in HEADINGS else element
         for level in range(REACH):
             if container is None:
                 break
-            container.score += points / (1, 2, 6, 9, 12)[level]
+            container.score += worth / (1, 2, 6, 9, 12)[level]
             container = container.above
     lengths, links = [0], [0]
     for text, linked, element in page.blocks:

@@ -250,6 +250,30 @@ def test_main_text_keeps_unequal_sections(tag):
     assert main_text.main_text(page).split("\n") == ["A", "The lead.", "Long", *long, "Short", "Only one here."]
 
 
+PROSE = [f"Paragraph {i} of the article, with commas, and some more words." for i in range(4)]
+LONG_REMARKS = "".join(f"<p>Remark {i}, which is long, and has many commas, so it gets points, too." for i in range(9))
+
+
+@pytest.mark.parametrize("around", ['<form id="aspnetForm">', '<div class="page-header-fixed">', '<div class="content with-sidebar">', '<form class="form">'])
+def test_main_text_inside_a_doubtful_container(around):
+    end = f"</{around[1:].split(' ')[0]}>"
+    page = f"<body>{around}<nav><a href=/>Home</a></nav><article>{''.join(f'<p>{x}' for x in PROSE)}</article><div class=sidebar><p>Elsewhere, today</div>{end}"
+    assert main_text.main_text(page).split("\n") == PROSE
+
+
+def test_main_text_keeps_what_only_sounds_like_an_aside():
+    sections = '<section id="related-work"><h2>Related</h2><p>Others did, too.</section><h2 id="share-prices">Prices</h2><p>They rose.'
+    page = f"<body><article>{''.join(f'<p>{x}' for x in PROSE)}{sections}</article>"
+    assert main_text.main_text(page).split("\n") == [*PROSE, "Related", "Others did, too.", "Prices", "They rose."]
+
+
+@pytest.mark.parametrize("name", ["post-comments", "comment-list", "comments", "entry-footer", "main-menu", "share-buttons", "related-posts"])
+def test_main_text_without_what_is_named_an_aside(name):
+    inside = LONG_REMARKS if "comment" in name else "<p>Short, and not of interest"
+    page = f'<body><article>{"".join(f"<p>{x}" for x in PROSE)}<div class="{name}">{inside}</div></article>'
+    assert main_text.main_text(page).split("\n") == PROSE
+
+
 def test_archives_store_repeated_payloads_once(spark, tmp_path):
     # made-up archives of both versions
     def arc(version: int, pages: list[tuple[int, bytes]]) -> bytes:
