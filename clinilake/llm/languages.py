@@ -51,6 +51,9 @@ SCRIPT_STARTS, SCRIPT_NUMBERS = np.array(SCRIPTS).T
 N_SCRIPTS = 14
 OTHER_SCRIPT = 8
 
+#: Bytes of text that are labelled side by side; a step of the search costs the same for one text as for many.
+BYTES_AT_ONCE = 2 << 20
+
 #: Trigram scores that are looked up at a time.
 SCORES_AT_ONCE = 1 << 20
 
@@ -207,7 +210,7 @@ def predict(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch in batches:
-            for part, _ in slices(batch, "text to label"):
+            for part, _ in slices(batch, "text to label", BYTES_AT_ONCE):
                 words = words_of([t or "" for t in part.column("text to label").to_pylist()])
                 share = np.zeros((part.num_rows, len(names)))
                 if len(names) > 1:
