@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,28 +51,23 @@ def _slots(events: DataFrame, master_ids: DataFrame, key: str) -> DataFrame:
 
 
 def _hot_keys(tables: Sequence[DataFrame], key: str, rows_per_task: int) -> DataFrame:
-    """Keys whose estimated wide-table rows exceed ``rows_per_task``, with a salt count.
+    """Keys with more than ``rows_per_task`` wide rows, and into how many parts to cut their rows of each table.
 
-    One aggregation over the union of per-table key counts (each combined
-    map-side) gives, per key, the product of its row counts and its rows
-    in the first table. Keys absent from the master only cost a few
-    unused salt rows, so the master is not consulted.
+    The parts form a grid, so a key can be split whichever of its tables are large. Small tables are
+    divided first, each by an equal share of what is still needed, because a table can't have more parts
+    than rows. Counts are combined map-side, and keys absent from the master only cost a few unused parts.
     """
-    parts = [df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).withColumn("__t", F.lit(i)) for i, df in enumerate(tables)]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    per_key = counts.groupBy(key).agg(
-        F.product("__n").alias("__wide"),
-        F.max(F.when(F.col("__t") == 0, F.col("__n"))).alias("__n0"),
-    )
-    return per_key.filter(F.col("__wide") > rows_per_task).select(
-        key,
-        F.least(
-            F.greatest(F.coalesce(F.col("__n0"), F.lit(1)), F.lit(1)),
-            F.ceil(F.col("__wide") / F.lit(rows_per_task)),
-        ).cast("int").alias("__salts"),
-    )
+    counts = reduce(DataFrame.unionByName, (df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).withColumn("__t", F.lit(i)) for i, df in enumerate(tables)))
+    sizes = [F.coalesce(F.max(F.when(F.col("__t") == i, F.col("__n"))), F.lit(1)).alias(f"__n{i}") for i in range(len(tables))]
+    hot = counts.groupBy(key).agg(F.product("__n").alias("__wide"), *sizes).filter(F.col("__wide") > rows_per_task)
+    hot = hot.withColumn("__sorted", F.array_sort(F.array(*(F.struct(F.col(f"__n{i}").alias("n"), F.lit(i).alias("t")) for i in range(len(tables))))))
+    hot = hot.withColumn("__needed", F.ceil(F.col("__wide") / F.lit(rows_per_task)).cast("double"))
+    for i in range(len(tables)):
+        share = F.ceil(F.pow("__needed", F.lit(1 / (len(tables) - i))) - 1e-9)
+        hot = hot.withColumn(f"__s{i}", F.least(F.col("__sorted")[i]["n"], share).cast("int"))
+        hot = hot.withColumn("__needed", F.ceil(F.col("__needed") / F.col(f"__s{i}")).cast("double"))
+    parts = F.array_sort(F.array(*(F.struct(F.col("__sorted")[i]["t"].alias("t"), F.col(f"__s{i}").alias("parts")) for i in range(len(tables)))))
+    return hot.select(key, F.transform(parts, lambda p: p["parts"]).alias("__parts"))
 
 
 def wide_join(
@@ -88,11 +84,11 @@ def wide_join(
 
     * each event table gains NULL slots for master ids it lacks, so all
       joins are inner equi-joins on one key and share one partitioning;
-    * a patient whose output exceeds ``rows_per_task`` rows is split into
-      salt buckets: its rows of the first table are spread over the
-      buckets by a hash, and its master row and other tables' rows are
-      replicated per bucket. No task builds more than about
-      ``rows_per_task`` rows of one patient, however hot.
+    * a patient whose output exceeds ``rows_per_task`` rows is split over
+      a grid: the rows of each event table are dealt to parts by a hash,
+      and a cell joins one part of every table. So whichever tables are
+      large, no task builds more than about ``rows_per_task`` rows of one
+      patient, and a row is copied only to the cells of its own part.
 
     The output is the largest table of the lake; write it, never cache it.
     """
@@ -110,21 +106,22 @@ def wide_join(
     # The hot list is an aggregate whose size is only known at run time;
     # adaptive execution measures it and broadcasts it when it is small.
 
-    def salted_copies(df: DataFrame) -> DataFrame:
-        with_salts = df.join(hot, key, "left")
-        n = F.coalesce(F.col("__salts"), F.lit(1))
-        return with_salts.withColumn("__salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("__salts")
+    cells = F.aggregate("__parts", F.lit(1), lambda product, parts: product * parts)
 
-    def salted_spread(df: DataFrame, cols: list[str]) -> DataFrame:
-        with_salts = df.join(hot, key, "left")
-        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.coalesce(F.col("__salts"), F.lit(1)).cast("long"))
-        return with_salts.withColumn("__salt", bucket.cast("int")).drop("__salts")
+    def dealt(df: DataFrame, table: int | None) -> DataFrame:
+        """A row for each cell of the grid that needs it: those of the row's own part, or all for the master."""
+        joined = df.join(hot, key, "left")
+        every = F.sequence(F.lit(0), F.coalesce(cells, F.lit(1)) - 1)
+        if table is not None:
+            parts = F.coalesce(F.col("__parts")[table], F.lit(1))
+            stride = F.coalesce(F.aggregate(F.slice("__parts", 1, table), F.lit(1), lambda product, p: product * p), F.lit(1)) if table else F.lit(1)
+            own = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), parts.cast("long"))
+            every = F.filter(every, lambda cell: F.floor(cell / stride) % parts == own)
+        return joined.withColumn("__salt", F.explode(every)).drop("__parts")
 
-    out = salted_copies(master)
+    out = dealt(master, None)
     for i, df in enumerate(prepared):
-        slots = _slots(df, ids, key)
-        side = salted_spread(slots, df.columns) if i == 0 else salted_copies(slots)
-        out = out.join(side, [key, "__salt"], "inner")
+        out = out.join(dealt(_slots(df, ids, key), i), [key, "__salt"], "inner")
     cols = list(master.columns) + [c for df in prepared for c in df.columns if c != key]
     return out.select(*cols)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from clinilake.operators import joins
 from clinilake.operators.joins import event_counts, left_join_suffix, orphan_counts, wide_join
 from clinilake.operators.patients import conform_patients, rename_aliases, unify_patients
 from clinilake.operators.cleaning import clean
@@ -89,3 +90,17 @@ def test_orphan_counts(spark):
     master = spark.createDataFrame([("P1",), ("unknown",)], "patient_id string")
     ev = spark.createDataFrame([("P1",), ("p1",), ("p1",), ("P1 ",), ("unknown",)], "patient_id string")
     assert orphan_counts(master, ev).first().asDict() == {"orphan_rows": 3, "orphan_patients": 2}
+
+
+def test_a_hot_patient_is_split_over_several_tables(spark):
+    """Made-up events: one lab, and many variants and medications of one patient."""
+    master = spark.createDataFrame([("hot", "x"), ("cold", "y"), ("none", "z")], "patient_id string, name string")
+    sizes = {"lab": 1, "variant": 300, "medication": 200}
+    tables = [spark.createDataFrame([("hot", i) for i in range(n)] + [("cold", 1), ("orphan", 2)], f"patient_id string, {name} long") for name, n in sizes.items()]
+    parts = {r.patient_id: r["__parts"] for r in joins._hot_keys(tables, "patient_id", 1000).collect()}
+    assert list(parts) == ["hot"] and parts["hot"][0] == 1 and min(parts["hot"][1:]) > 1 and parts["hot"][1] * parts["hot"][2] >= 60
+    found = joins.wide_join(master, [(t, "") for t in tables], rows_per_task=1000)
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(set(rows)) == 300 * 200 + 2
+    assert ("none", "z", None, None, None) in rows and ("cold", "y", 1, 1, 1) in rows
+
