@@ -74,7 +74,12 @@ def read_file_stream(spark: SparkSession, source: str, schema: T.StructType, max
 
 def cleaned_stream(stream: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     """Names normalised, NULL text ``unknown``, copies across the stream dropped."""
-    return fill_unknown(flatten_structs(stream)).dropDuplicates(list(identity))
+    return filled_stream(stream).dropDuplicates(list(identity))
+
+
+def filled_stream(stream: DataFrame) -> DataFrame:
+    """Cleaned rows with their copies; jobs that keep few rows drop copies after their filter, so that less state is kept."""
+    return fill_unknown(flatten_structs(stream))
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -104,10 +109,10 @@ def critical_alert_stream(
     spark: SparkSession, source: str, ranges: DataFrame, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Append one alert per distinct reading beyond its critical limits."""
-    rows = readings(cleaned_stream(read_file_stream(spark, source, LAB_SCHEMA, max_files_per_trigger), LAB_IDENTITY))
+    rows = readings(filled_stream(read_file_stream(spark, source, LAB_SCHEMA, max_files_per_trigger)))
     flagged = attach_ranges(rows, ranges)
     v = F.col("value")
-    alerts = flagged.filter((v < F.col("critical_low")) | (v > F.col("critical_high"))).select(
+    alerts = flagged.filter((v < F.col("critical_low")) | (v > F.col("critical_high"))).dropDuplicates(list(LAB_IDENTITY)).select(
         "result_id",
         "received_at",
         "patient_id",
@@ -128,7 +133,7 @@ def filter_variant_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Append reliable pathogenic variants to the refined ``sink`` table."""
-    kept = filter_variants(cleaned_stream(read_file_stream(spark, source, VARIANT_SCHEMA, max_files_per_trigger), VARIANT_IDENTITY))
+    kept = filter_variants(filled_stream(read_file_stream(spark, source, VARIANT_SCHEMA, max_files_per_trigger))).dropDuplicates(list(VARIANT_IDENTITY))
     return (
         kept.writeStream.format("parquet")
         .option("path", sink)

@@ -11,30 +11,12 @@ from pyspark.sql import functions as F
 
 from clinilake.operators.ranks import exact_quantiles
 from clinilake.plans import events, labs, streams
+from clinilake.plans.reference_sql import LAB_OUTLIERS_SQL, LATEST_LAB_RESULTS_SQL
 from clinilake.plans.workspace import lake_tables
 from clinilake.sources.versions import VersionedTables
 from clinilake.streaming.merged import current_lab_results, registry_history
 from tests.conftest import assert_same_rows, normalized_rows
 
-LATEST_LAB_RESULTS_SQL = """
-SELECT result_id, max(received_at) AS received_at, count(DISTINCT received_at) AS versions,
-       arg_max(test_name, received_at) AS test_name
-FROM (SELECT result_id, received_at, coalesce(test_name, 'unknown') AS test_name FROM site_gamma_lab_results)
-GROUP BY result_id
-"""
-
-LAB_OUTLIERS_SQL = r"""
-WITH r AS (
-  SELECT DISTINCT result_id, received_at, lower(trim(test_name, E' \t\n\r ')) AS test_name,
-         CASE WHEN regexp_full_match(trim(test_value, E' \t\n\r '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              THEN trim(test_value, E' \t\n\r ')::DOUBLE END AS v
-  FROM site_gamma_lab_results WHERE test_name IS NOT NULL),
-q AS (SELECT test_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM r GROUP BY 1)
-SELECT result_id, received_at, v AS test_value FROM r JOIN q USING (test_name)
-WHERE test_name <> 'unknown' AND (v < q1 - 1.5 * (q3 - q1) - 1e-6 OR v > q3 + 1.5 * (q3 - q1) + 1e-6)
-"""
-
-
 @pytest.mark.parametrize("rows_per_task", [30, 10**6])
 def test_events_of_a_hot_patient_are_numbered_without_gaps(spark, rows_per_task):
     pick = random.Random(1)
