@@ -6,11 +6,12 @@ stands in a document with a smaller id; all windows are judged on the input.
 1. Each window nominates a phrase of eight words, the one with the smallest
    hash, so equal windows nominate equal phrases. Phrases that two documents
    nominate are confirmed as recurring.
-2. Documents with recurring phrases are streamed. Every few megabytes of them
-   are a shard: an Aho-Corasick automaton of the shard's recurring phrases finds
-   all their occurrences in it. So each document passes one automaton, however
-   large the corpus is, and no automaton outgrows its shard.
-3. Windows around the occurrences are compared by hash, in runs that nominate the
+2. Documents with recurring phrases are streamed in shards of bounded size. The
+   words of a shard's confirmed phrases are compiled to an Aho-Corasick automaton,
+   which locates all their occurrences in the shard. So each document passes one
+   automaton, however large the corpus is, and no automaton outgrows its shard.
+3. A window is a candidate if its nominated phrase stands where the automaton found
+   one. Candidates are compared by hash, in runs that nominate the
    same phrase. A run that a smaller document has too is settled as a whole.
    Single windows are only compared where different runs share a phrase.
 
@@ -38,55 +39,59 @@ PHRASE = 8
 LAST_ID = (1 << 63) - 1
 
 
-def nominations(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every window, and the smallest phrase hash in it."""
+def nominations(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of every window, the smallest phrase hash in it, and the first word of that phrase."""
     firsts, hashes = texts.windows(PHRASE)
     smallest = np.full(len(texts.words), np.iinfo(np.uint64).max, np.uint64)
     smallest[firsts] = hashes
+    places = np.arange(len(smallest))
     span, reach = WINDOW - PHRASE + 1, 1
-    while reach < span:  # minima over twice as many phrases each time
+    while reach < span and len(smallest) > reach:  # minima over twice as many phrases each time
         step = min(reach, span - reach)
-        smallest[:-step] = np.minimum(smallest[:-step], smallest[step:]) if len(smallest) > step else smallest[:-step]
+        later = smallest[step:] < smallest[:-step]
+        smallest[:-step] = np.where(later, smallest[step:], smallest[:-step])
+        places[:-step] = np.where(later, places[step:], places[:-step])
         reach += step
     counts = np.diff(texts.word_bounds)
     starts = np.arange(len(texts.words))
     inside = starts + WINDOW <= np.repeat(texts.word_bounds[1:], counts)
-    return starts[inside], smallest[inside]
+    return starts[inside], smallest[inside], places[inside]
+
+
+NOMINATED = "key long, id long, phrases array<struct<phrase: long, place: int>>"
 
 
 def _nominated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
-            starts, phrases = nominations(texts)
+            starts, phrases, places = nominations(texts)
             owner = texts.text_of_word[starts]
             new = np.ones(len(starts), bool)
             new[1:] = (phrases[1:] != phrases[:-1]) | (owner[1:] != owner[:-1])
             bounds = np.searchsorted(owner[new], np.arange(len(texts) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(phrases[new].view(np.int64)))
-            yield pa.record_batch([part.column("key"), part.column("id"), lists], names=["key", "id", "phrases"])
+            inner = pa.array((places - texts.word_bounds[owner])[new], pa.int32())
+            found = pa.StructArray.from_arrays([pa.array(phrases[new].view(np.int64)), inner], ["phrase", "place"])
+            yield pa.record_batch([part.column("key"), part.column("id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)], names=["key", "id", "phrases"])
 
 
-def occurrences(texts: TextSlice, recurring: np.ndarray) -> np.ndarray:
-    """First word of every occurrence of the phrases with these hashes."""
-    firsts, hashes = texts.windows(PHRASE)
-    known = np.flatnonzero(np.isin(hashes, recurring))
-    known = known[np.unique(hashes[known], return_index=True)[1]]
-    if not len(known):
-        return known
+def occurrences(texts: TextSlice, confirmed: np.ndarray) -> np.ndarray:
+    """First word of every occurrence, in any of the texts, of the phrases that start at the confirmed words."""
+    if not len(confirmed):
+        return confirmed
     data = texts.data.tobytes()
     docs = [data[a:b].split() for a, b in zip(texts.bounds, texts.bounds[1:])]
     words = [w for doc in docs for w in doc]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for first in firsts[known].tolist():
+    for first in confirmed.tolist():
         automaton.add_word(f" {b' '.join(words[first : first + PHRASE]).decode()} ")
     automaton.make_automaton()
     # a blank on either side of each word, and a line break between texts
     stream = "\n".join([f" {b' '.join(doc).decode()} " if doc else " " for doc in docs])
     characters = np.cumsum((texts.data & 0xC0) != 0x80)
     lengths = characters[texts.ends - 1] - characters[texts.starts] + 1
-    places = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]]) + 2 * texts.text_of_word + 1
+    begins = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]]) + 2 * texts.text_of_word + 1
     found = np.array([end - length + 2 for end, length in automaton.iter(stream)], np.int64)
-    return np.searchsorted(places, found)
+    return np.searchsorted(begins, found)
 
 
 RUNS = "key long, id long, start int, phrase long, run long, windows array<long>"
@@ -95,13 +100,12 @@ RUNS = "key long, id long, start int, phrase long, run long, windows array<long>
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in slices(batch):
-            recurring = np.unique(part.column("phrases").flatten().to_numpy()).view(np.uint64)
-            at = occurrences(texts, recurring)
-            near = np.zeros(len(texts.words) + 1, np.int64)
-            np.add.at(near, np.maximum(at - (WINDOW - PHRASE), 0), 1)
-            np.add.at(near, at + 1, -1)
-            starts, phrases = nominations(texts)
-            chosen = (np.cumsum(near)[starts] > 0) & np.isin(phrases, recurring)
+            confirmed = part.column("places")
+            base = np.repeat(texts.word_bounds[:-1], confirmed.value_lengths().to_numpy())
+            recurs = np.zeros(len(texts.words), bool)
+            recurs[occurrences(texts, confirmed.flatten().to_numpy() + base)] = True
+            starts, phrases, places = nominations(texts)
+            chosen = recurs[places]
             starts, phrases = starts[chosen], phrases[chosen]
             if not len(starts):
                 continue
@@ -133,11 +137,11 @@ def _key() -> Column:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key, spans`` of the documents that lose words: the ranges of words that repeat a smaller document."""
     texts = docs.select(_key().alias("key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text")
-    nominated = texts.mapInArrow(_nominated, "key long, id long, phrases array<long>").checkpoint()
-    phrases = nominated.select("key", "id", F.explode("phrases").alias("phrase"))
+    nominated = texts.mapInArrow(_nominated, NOMINATED).checkpoint()
+    phrases = nominated.select("key", "id", F.inline("phrases"))
     recurring = phrases.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("phrase")
-    wanted = phrases.join(recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
-    runs = texts.join(wanted, "key").select("key", "id", "text", "phrases").mapInArrow(_runs, RUNS).checkpoint()
+    wanted = phrases.join(recurring, "phrase").groupBy("key").agg(F.collect_set("place").alias("places"))
+    runs = texts.join(wanted, "key").select("key", "id", "text", "places").mapInArrow(_runs, RUNS).checkpoint()
 
     firsts = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.first("phrase").alias("phrase")).checkpoint()
     disputed = firsts.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1").select("phrase")

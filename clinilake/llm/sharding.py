@@ -5,7 +5,8 @@ region, weighted by the shards in it, and goes to the one with the best draw;
 then it does the same among that region's racks, and that rack's shards. A draw
 depends on the document's id and the place alone. If a place gains weight,
 documents move into it and between its own shards, and all others stay. A new
-shard that opens a place of its own therefore only takes documents in.
+shard that opens a region of its own therefore only takes documents in. Other
+numbers of shards, to which this doesn't apply, are refused.
 
 A null id counts as one id. Repeated rows share a shard, and each has its own slot.
 """
@@ -57,8 +58,10 @@ def place_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Slots are numbered within small groups of equal-looking hashes; the sizes of
     the groups before them then shift the numbers. Repeated rows are numbered
-    together, so that no group grows with them.
+    together, so that no group grows with them. ``shards`` must fill whole regions.
     """
+    if shards < 1 or shards % (RACK_SHARDS * REGION_RACKS):
+        raise ValueError(f"{shards} shards don't fill regions of {RACK_SHARDS * REGION_RACKS}, so one more would take more than new documents")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     sized = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     distinct = sized.groupBy("doc_id", "size", "text_crc32").agg(F.count("*").alias("rows")).checkpoint()

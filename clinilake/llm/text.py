@@ -2,12 +2,14 @@
 
 A word is a run of bytes other than space and ``\\t \\n \\v \\f \\r``. Hashes are
 64-bit: a polynomial over the bytes (or over the word hashes of a window),
-taken from prefix sums modulo 2**64 and then mixed. Equal content gives equal
-hashes in every process and on every machine.
+taken from prefix sums modulo 2**64 and then mixed. Long ranges are hashed by
+BLAKE2b instead, as no such polynomial tells certain long ranges apart. Equal
+content gives equal hashes in every process and on every machine.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -23,6 +25,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Values from which on a range is hashed by BLAKE2b.
+LONG_RANGE = 512
 BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 64, 256, np.uint64)
 
 
@@ -54,7 +58,10 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     """A hash of values[start:end] for each pair of bounds."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(BASE, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts])
+    hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts])
+    for i in np.flatnonzero(ends - starts >= LONG_RANGE):
+        hashes[i] = int.from_bytes(hashlib.blake2b(values[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 class TextSlice:

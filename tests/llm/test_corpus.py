@@ -9,9 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clinilake.llm import languages, main_text, mixing, near_duplicates, nearest_vectors, quality, repeated_passages, sharding, tokens, web_archives
+from clinilake.llm.text import TextSlice
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -86,6 +88,27 @@ def test_repeated_passages(docs, rows):
     assert cut.columns == docs.columns and sum(len(words(r.text)) for r in cut.collect()) == left
 
 
+def test_the_automaton_locates_repeated_passages(monkeypatch):
+    passage = prose(20, 60)
+    texts = [f"{passage} {prose(21, 30)}", f"{prose(22, 30)} {passage}", None]
+    slice_ = TextSlice.of(pa.array(texts))
+    _, _, places = repeated_passages.nominations(slice_)
+    found = repeated_passages.occurrences(slice_, places[:1])
+    assert found.tolist() == [places[0], places[0] + 90 + 30]
+    # the place of a confirmed phrase is given for the first text only, and for none of the last
+    batch = pa.record_batch({"key": [1, 2, 3], "id": [1, 2, 3], "text": texts, "places": pa.array([[int(places[0])], [], []], pa.list_(pa.int32()))})
+    runs = [r for part in repeated_passages._runs(iter([batch])) for r in part.to_pylist()]
+    assert {r["id"] for r in runs} == {1, 2} and len({r["phrase"] for r in runs}) == 1
+    monkeypatch.setattr(repeated_passages, "occurrences", lambda texts, confirmed: confirmed[:0])
+    assert not list(repeated_passages._runs(iter([batch])))
+
+
+def test_long_lines_that_cancel_in_a_polynomial_differ():
+    signs = [bin(i).count("1") % 2 for i in range(4096)]
+    one, other = ("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+    assert quality.n_duplicate_lines(TextSlice.of(pa.array([f"{one}\n{other}", f"{one}\n{one}"]))).tolist() == [0, 1]
+
+
 def test_near_duplicate_classes(docs, rows):
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert classes[0] == classes[1] == classes[2] == 0
@@ -189,11 +212,17 @@ def test_targets_share_what_limited_sources_leave(spark):
     assert {r.source: r.target for r in found.collect()} == pytest.approx({"a": 20.0, "b": (315 - 20) / 3, "c": (315 - 20) * 2 / 3, None: 0.0})
 
 
-def test_shards_only_move_into_the_new_one(docs, rows):
-    placed = sharding.place_documents(docs, 24).collect()
+def test_shards_must_fill_regions(docs):
+    with pytest.raises(ValueError):
+        sharding.place_documents(docs, 25)
+
+
+@pytest.mark.parametrize("shards", [8, 24])
+def test_shards_only_move_into_the_new_one(docs, rows, shards):
+    placed = sharding.place_documents(docs, shards).collect()
     size = lambda t: (len((t or "").encode()) + 8, zlib.crc32((t or "").encode()))
     assert Counter((r.doc_id, r["size"], r.text_crc32) for r in placed) == Counter((r[0], *size(r[1])) for r in rows)
-    assert all(r.grown_shard in (r.shard, 24) for r in placed)
+    assert all(r.grown_shard in (r.shard, shards) for r in placed)
     for shard in {r.shard for r in placed}:
         slots = sorted(r.slot for r in placed if r.shard == shard)
         assert slots == list(range(len(slots)))
