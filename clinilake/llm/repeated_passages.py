@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinilake.llm.stored import stored
 from clinilake.llm.text import TextSlice, range_hashes, slices
 from clinilake.sources.tables import read_table
 
@@ -137,22 +138,22 @@ def _key() -> Column:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key, spans`` of the documents that lose words: the ranges of words that repeat a smaller document."""
     texts = docs.select(_key().alias("key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text")
-    nominated = texts.mapInArrow(_nominated, NOMINATED).checkpoint()
+    nominated = stored(texts.mapInArrow(_nominated, NOMINATED))
     phrases = nominated.select("key", "id", F.inline("phrases"))
     recurring = phrases.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("phrase")
     wanted = phrases.join(recurring, "phrase").groupBy("key").agg(F.collect_set("place").alias("places"))
-    runs = texts.join(wanted, "key").select("key", "id", "text", "places").mapInArrow(_runs, RUNS).checkpoint()
+    runs = stored(texts.join(wanted, "key").select("key", "id", "text", "places").mapInArrow(_runs, RUNS))
 
-    firsts = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.first("phrase").alias("phrase")).checkpoint()
+    firsts = stored(runs.groupBy("run").agg(F.min("id").alias("first_id"), F.first("phrase").alias("phrase")))
     disputed = firsts.groupBy("phrase").agg(F.count("*").alias("n")).filter("n > 1").select("phrase")
     placed = runs.select("key", "id", "start", "run", F.size("windows").alias("n")).join(firsts.select("run", "first_id"), "run")
     copied = placed.filter("id > first_id").select("key", "start", (F.col("start") + F.col("n") + WINDOW - 1).alias("stop"))
 
     single = runs.join(firsts.join(disputed, "phrase").select("run", "first_id"), "run").filter("id = first_id")
     single = single.select("key", "id", "start", F.posexplode("windows").alias("offset", "window"))
+    single = single.select("key", "id", (F.col("start") + F.col("offset")).alias("start"), "window")
     earliest = single.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
-    begin = F.col("start") + F.col("offset")
-    matched = single.join(earliest, "window").filter("id > first_id").select("key", begin.alias("start"), (begin + WINDOW).alias("stop"))
+    matched = single.join(earliest, "window").filter("id > first_id").select("key", "start", (F.col("start") + WINDOW).alias("stop"))
     return copied.union(matched).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
 
