@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.operators import anomalies
-from clinilake.operators.cleaning import drop_duplicate_rows
+from clinilake.operators.cleaning import FILL_VALUE, drop_duplicate_rows
+from clinilake.operators.diagnoses import chapters_by_range
 from clinilake.operators.genomics import (
     allele_quantiles,
     filter_variants as keep_reliable,
@@ -115,3 +116,35 @@ def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_counts(risk_patients(spark, tables_dir), master(spark, tables_dir))
 
 
+
+
+def associations(population: DataFrame, carriers: DataFrame, diagnosed: DataFrame) -> DataFrame:
+    """Each gene with each chapter: how many patients have either and both, and the odds ratio.
+
+    ``carriers`` (``patient_id, gene``) and ``diagnosed`` (``patient_id, chapter``) may repeat rows; patients outside
+    ``population`` (``patient_id``) don't count. The ratio is null where nobody has only the gene or only the chapter.
+    """
+    population = population.distinct()
+    carriers = carriers.distinct().join(population, "patient_id", "left_semi")
+    diagnosed = diagnosed.distinct().join(population, "patient_id", "left_semi")
+    both = carriers.join(diagnosed, "patient_id").groupBy("gene", "chapter").agg(F.count(F.lit(1)).alias("both"))
+    genes = carriers.groupBy("gene").agg(F.count(F.lit(1)).alias("carriers"))
+    # the few chapters are one value, which every gene is listed with
+    chapters = diagnosed.groupBy("chapter").agg(F.count(F.lit(1)).alias("diagnosed")).agg(F.collect_list(F.struct("chapter", "diagnosed")).alias("all"))
+    pairs = genes.select("gene", "carriers", F.inline(chapters.select("all").scalar()))
+    found = pairs.join(both, ["gene", "chapter"], "left").fillna(0, ["both"])
+    everyone = population.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    number = {c: F.col(c).cast("double") for c in ("carriers", "diagnosed", "both")}
+    neither = everyone - number["carriers"] - number["diagnosed"] + number["both"]
+    apart = (number["carriers"] - number["both"]) * (number["diagnosed"] - number["both"])
+    return found.select("gene", "chapter", "carriers", "diagnosed", "both", F.when(apart > 0, number["both"] * neither / apart).alias("odds_ratio"))
+
+
+def gene_diagnosis_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which genes' reliable pathogenic variants go along with which diagnosis chapters, over all sequenced patients."""
+    known = lambda column: F.col(column) != FILL_VALUE
+    population = read_table(spark, tables_dir, VARIANTS).select(F.col("patient_ref").alias("patient_id")).filter(known("patient_id"))
+    carriers = kept_variants(spark, tables_dir, dedup=False).filter(known("gene")).select("patient_id", "gene")
+    diagnoses = cleaned(spark, tables_dir, "diagnoses_icd10", dedup=False).select("patient_id", "icd10_code")
+    diagnosed = chapters_by_range(diagnoses, read_table(spark, tables_dir, "icd10_chapters")).filter(known("chapter"))
+    return associations(population, carriers, diagnosed.select("patient_id", "chapter"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinilake.functions import normalize_label, parse_timestamp, to_number
 from clinilake.operators import anomalies
 from clinilake.operators.cleaning import FILL_VALUE
-from clinilake.operators.distributions import histogram
+from clinilake.operators.distributions import histogram, month_drift
 from clinilake.operators.joins import broadcast_if_small
 from clinilake.operators.labs import (
     TREND_TESTS,
@@ -247,3 +247,19 @@ def critical_lab_alerts_by_patient(spark: SparkSession, tables_dir: str) -> Data
     rows = attach_ranges(lab_readings(spark, tables_dir, dedup=False), ranges(spark, tables_dir))
     critical = rows.filter(outside_critical() & F.col("taken_at").isNotNull()).dropDuplicates(list(RAW_TABLE_IDENTITY[LABS]))
     return rolling_alerts(critical.select("patient_id", F.col("test").alias("test_name"), F.to_date("taken_at").alias("collection_day")))
+
+
+def latest_readings(rows: DataFrame) -> DataFrame:
+    """Of each result the reading received last; what a correction replaced no longer counts."""
+    kept = F.struct("test", "value", "taken_at")
+    return rows.groupBy("result_id").agg(F.max_by(kept, "received_at").alias("latest")).select("result_id", "latest.*")
+
+
+def lab_feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per test and month, how unlike the year before its values are, as after a unit mix-up or with a drifting instrument."""
+    shared_root(spark)
+    rows = latest_readings(lab_readings(spark, tables_dir, dedup=False)).filter("value is not null and taken_at is not null").filter(F.col("test") != FILL_VALUE)
+    month = F.year("taken_at") * 12 + F.month("taken_at") - 1
+    found = month_drift(rows.select(F.col("test").alias("test_name"), month.alias("month"), "value"), "test_name")
+    first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return found.withColumn("month", first_day)
