@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinilake.functions import normalize_label, parse_event_date, parse_timestamp, to_number
 from clinilake.operators.cleaning import FILL_VALUE
+from clinilake.operators.joins import broadcast_if_small
 from clinilake.operators.ranks import ROWS_PER_TASK, running_totals
 from clinilake.plans.inputs import cleaned, conformed_registries
 from clinilake.plans.workspace import lake_tables, shared_root
@@ -62,22 +63,25 @@ def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("patient_id", "event_no", "event_time", "event_type", "event_id", "code", "value")
 
 
-def with_problems(events: DataFrame, registered: DataFrame, code: str, date: str | None, numbers: tuple[str, ...]) -> DataFrame:
+def with_problems(events: DataFrame, registered: DataFrame, code: str, date: str | None, numbers: tuple[str, ...], seen: DataFrame | None = None) -> DataFrame:
     """Add ``problems``: what is wrong with each event row, of ``code``, ``date``, ``patient`` and ``value``.
 
-    ``registered`` holds each known ``patient_id`` once. A join from the left lets a patient with very many
-    events be shared by tasks.
+    ``registered`` holds the known ``patient_id``. Events are matched with the ids that are missing there. Those
+    are few, so events are not shuffled by patient, and one with very many events doesn't fill a task. ``seen``
+    may name a cheaper table with the same patients to find them in.
     """
-    known = registered.select(F.col("patient_id").alias("__id"), F.lit(True).alias("__known"))
-    joined = events.join(known, _patient(events) == F.col("__id"), "left")
+    seen = events if seen is None else seen
+    ids = seen.select(_patient(seen).alias("__id")).distinct()
+    missing = ids.join(registered, F.col("__id") == F.col("patient_id"), "left_anti").withColumn("__missing", F.lit(True)).checkpoint()
+    joined = events.join(broadcast_if_small(missing), _patient(events) == F.col("__id"), "left")
     checks = {
         "code": normalize_label(code).isin("", FILL_VALUE) | F.col(code).isNull(),
         "date": _time(events, date).isNull() if date else F.lit(False),
-        "patient": F.col("__known").isNull() | (_patient(events) == FILL_VALUE),
+        "patient": F.col("__missing").isNotNull() | _patient(events).isNull() | (_patient(events) == FILL_VALUE),
         "value": reduce(Column.__or__, (to_number(c).isNull() for c in numbers), F.lit(False)),
     }
     found = F.filter(F.array(*(F.when(bad, F.lit(name)) for name, bad in checks.items())), lambda p: p.isNotNull())
-    return joined.withColumn("problems", found).drop("__id", "__known")
+    return joined.withColumn("problems", found).drop("__id", "__missing")
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,11 +89,12 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each cleaned table is written in one pass, to ``validated`` and ``quarantine`` tables with all of its columns.
     """
+    shared_root(spark)
     registered = conformed_registries(spark, tables_dir, dedup=False).select("patient_id").distinct()
     store = lake_tables(spark, tables_dir)
     folder, tables, listed = store.new_folder(), {}, []
     for table, checks in CHECKED.items():
-        checked = with_problems(cleaned(spark, tables_dir, table), registered, *checks)
+        checked = with_problems(cleaned(spark, tables_dir, table), registered, *checks, seen=cleaned(spark, tables_dir, table, dedup=False))
         checked.withColumn("quarantined", F.size("problems") > 0).write.partitionBy("quarantined").parquet(f"{folder}/{table}")
         read = spark.read.schema(checked.schema).option("recursiveFileLookup", True)
         for zone, flag in (("validated", "false"), ("quarantine", "true")):

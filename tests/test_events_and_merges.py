@@ -69,6 +69,16 @@ def test_problems_of_events(spark):
     assert {r.result_id: r.problems for r in found.collect()} == {1: [], 2: ["code", "date", "patient", "value"], 3: ["code", "patient"], 4: ["value"]}
 
 
+def test_events_are_not_shuffled_by_patient_to_validate_them(spark):
+    """Made-up lab rows, nearly all of one patient."""
+    rows = spark.createDataFrame([(i, "P1" if i else "P2", "tsh", "1", "2024-01-01") for i in range(50)], "result_id long, patient_ref string, test_name string, test_value string, collection_date string")
+    registered = spark.createDataFrame([("P1",)], "patient_id string")
+    found = events.with_problems(rows, registered, *events.CHECKED["site_gamma_lab_results"])
+    assert [r.result_id for r in found.filter("size(problems) > 0").collect()] == [0]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_validated_and_quarantined_rows_are_all_rows(spark, sf0001):
     listed = events.validate_events(spark, sf0001).groupBy("dataset").count().collect()
     store = lake_tables(spark, sf0001)
