@@ -104,3 +104,17 @@ def test_a_hot_patient_is_split_over_several_tables(spark):
     assert len(rows) == len(set(rows)) == 300 * 200 + 2
     assert ("none", "z", None, None, None) in rows and ("cold", "y", 1, 1, 1) in rows
 
+
+
+def test_the_wide_join_counts_each_patient_once(spark):
+    """The list of patients to split is made once, and event rows are joined without a second copy of their keys."""
+    master = spark.createDataFrame([("P1", "a"), ("HOT", "d")], "patient_id string, name string")
+    plan = wide_join(master, _events(spark), rows_per_task=7)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" not in plan and plan.count("Join") == 9
+
+
+def test_copies_may_be_counted_to_find_patients_to_split(spark):
+    master = spark.createDataFrame([("P1", "a"), ("P3", "c"), ("HOT", "d")], "patient_id string, name string")
+    events = _events(spark)
+    twice = [df.union(df) for df, _ in events]
+    assert sorted(wide_join(master, events, rows_per_task=7, sized=twice).collect(), key=str) == sorted(_plain_chain(master, events).collect(), key=str)
