@@ -18,25 +18,33 @@ from clinilake.operators.joins import broadcast_if_small
 ROWS_PER_TASK = 2_000_000
 
 
-def running_totals(rows: DataFrame, key: str, order: Sequence[Column], name: str, amount: Column | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def running_totals(rows: DataFrame, key: str, order: Sequence[Column], name: str, amount: Column | None = None, rows_per_task: int = ROWS_PER_TASK, identity: Sequence[str] | None = None) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same ``key`` up to this one, or their number.
 
     ``order`` must tell all rows of a group apart, or ties are broken at random. Null keys are one group.
+    With ``identity``, of the rows of a group that are equal in these columns one is kept first. Small groups
+    need no shuffle of their own for that, because all copies of a row are where its group is.
     """
     amount = F.lit(1).cast("long") if amount is None else amount
     up_to = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = rows.withColumn(name, F.sum(amount).over(up_to.partitionBy(key).orderBy(*order)))
+
+    def once(some: DataFrame) -> DataFrame:
+        return some.dropDuplicates([key, *identity]) if identity else some
+
+    def numbered(groups: DataFrame) -> DataFrame:
+        groups = once(groups.repartition(key)) if identity else groups
+        return groups.withColumn(name, F.sum(amount).over(up_to.partitionBy(key).orderBy(*order)))
+
     # every large group stands for many rows, so their list stays short
-    large = rows.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > rows_per_task).select("__key", "__rows")
+    large = rows.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > rows_per_task).checkpoint()
     tasks = large.agg(F.sum(F.ceil(F.col("__rows") / rows_per_task))).first()[0]
     if not tasks:
-        return whole
+        return numbered(rows)
     same = F.col(key).eqNullSafe(F.col("__key"))
     large = F.broadcast(large.select("__key"))
-    small = rows.join(large, same, "left_anti")
-    small = small.withColumn(name, F.sum(amount).over(up_to.partitionBy(key).orderBy(*order)))
+    small = numbered(rows.join(large, same, "left_anti"))
     # the checkpoint keeps each row in its slice
-    cut = rows.join(large, same, "left_semi").repartitionByRange(int(tasks), key, *order).withColumn("__slice", F.spark_partition_id()).checkpoint()
+    cut = once(rows.join(large, same, "left_semi")).repartitionByRange(int(tasks), key, *order).withColumn("__slice", F.spark_partition_id()).checkpoint()
     own = cut.withColumn(name, F.sum(amount).over(up_to.partitionBy(key, "__slice").orderBy(*order)))
     before = Window.partitionBy("__key").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
     totals = cut.groupBy(F.col(key).alias("__key"), F.col("__slice").alias("__at")).agg(F.sum(amount).alias("__sum"))

@@ -43,10 +43,13 @@ def _received(df: DataFrame) -> Column:
     return (F.col("received_at") if "received_at" in df.columns else F.lit(None)).cast("timestamp_ntz").alias("received_at")
 
 
-def number_events(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Add ``event_no``: each patient's events from 1 without gaps, by time with missing ones last."""
+def number_events(events: DataFrame, rows_per_task: int = ROWS_PER_TASK, identity: tuple[str, ...] | None = None) -> DataFrame:
+    """Add ``event_no``: each patient's events from 1 without gaps, by time with missing ones last.
+
+    With ``identity``, events that are equal in these columns are copies and count once.
+    """
     order = [F.col("event_time").asc_nulls_last(), F.col("event_type"), F.col("event_id"), F.col("received_at")]
-    return running_totals(events, "patient_id", order, "event_no", rows_per_task=rows_per_task)
+    return running_totals(events, "patient_id", order, "event_no", rows_per_task=rows_per_task, identity=identity)
 
 
 def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +60,9 @@ def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_root(spark)
     parts = []
     for table, (kind, time, code, value) in TIMELINE.items():
-        df = cleaned(spark, tables_dir, table)
+        df = cleaned(spark, tables_dir, table, dedup=False)
         parts.append(df.select(_patient(df).alias("patient_id"), _time(df, time).alias("event_time"), F.lit(kind).alias("event_type"), F.col(df.columns[0]).alias("event_id"), F.col(code).alias("code"), F.col(value).alias("value"), _received(df)))
-    numbered = number_events(reduce(DataFrame.unionByName, parts))
+    numbered = number_events(reduce(DataFrame.unionByName, parts), identity=("event_type", "event_id", "received_at"))
     return numbered.select("patient_id", "event_no", "event_time", "event_type", "event_id", "code", "value")
 
 

@@ -29,6 +29,18 @@ def test_events_of_a_hot_patient_are_numbered_without_gaps(spark, rows_per_task)
     assert {(r.patient_id, r.event_id): r.event_no for r in events.number_events(table, rows_per_task).collect()} == expected
 
 
+@pytest.mark.parametrize("rows_per_task", [30, 10**6])
+def test_copies_of_events_are_numbered_once_in_one_shuffle(spark, rows_per_task):
+    """Made-up events of two patients, each given three times."""
+    rows = [("hot" if i % 5 else "cold", datetime(2024, 1, 1 + i % 9), "lab", i, None) for i in range(100)]
+    table = spark.createDataFrame(rows * 3, "patient_id string, event_time timestamp_ntz, event_type string, event_id long, received_at timestamp_ntz")
+    found = events.number_events(table, rows_per_task, identity=("event_type", "event_id", "received_at"))
+    numbers = {p: sorted(r.event_no for r in found.collect() if r.patient_id == p) for p in ("hot", "cold")}
+    assert numbers == {"hot": list(range(1, 81)), "cold": list(range(1, 21))}
+    if rows_per_task > len(rows) * 3:
+        assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("rows_per_task", [25, 10**6])
 def test_exact_quantiles(spark, rows_per_task):
     random_values = np.random.default_rng(3)
