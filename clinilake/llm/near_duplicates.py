@@ -244,17 +244,15 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _texts_of(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, text`` of the wanted nodes.
+    """``node, text`` of the wanted nodes. Copies go before the join, so that each task sends one of a text at most."""
+    texts = nodes.filter("node is not null").groupBy("node").agg(F.first("text").alias("text"))
+    return texts.join(wanted.select("node"), "node", "left_semi")
 
-    As long as the wanted nodes can be broadcast, no other text leaves its task. Copies go before any other
-    join, so that each task sends one of a text at most.
-    """
-    rows, wanted = nodes.filter("node is not null"), wanted.select("node")
-    few = wanted.count() <= BROADCAST_NODES
-    if few:
-        rows = rows.join(F.broadcast(wanted), "node", "left_semi")
-    texts = rows.groupBy("node").agg(F.first("text").alias("text"))
-    return texts if few else texts.join(wanted, "node", "left_semi")
+
+def _texts_of_few(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The same for wanted nodes that can be broadcast: no other text leaves its task."""
+    rows = nodes.filter("node is not null").join(F.broadcast(wanted.select("node")), "node", "left_semi")
+    return rows.groupBy("node").agg(F.first("text").alias("text"))
 
 
 def _components(docs: DataFrame) -> DataFrame:
@@ -269,7 +267,8 @@ def _components(docs: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", "bucket"))["bucket"].alias("bucket")
     mates = stored(members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("mates"), largest))
-    prepared = stored(_texts_of(nodes, mates).mapInArrow(_shingle_rows, "node long, sketch binary, shingles array<long>"))
+    texts = (_texts_of_few if mates.count() <= BROADCAST_NODES else _texts_of)(nodes, mates)
+    prepared = stored(texts.mapInArrow(_shingle_rows, "node long, sketch binary, shingles array<long>"))
     sketches, bags = prepared.select("node", "sketch"), prepared.select("node", "shingles")
 
     original = F.max(F.struct("mates", "node"))["node"].alias("b")
