@@ -171,3 +171,8 @@ def test_large_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
     rows = archive_files(spark, str(tmp_path / "in"), str(tmp_path / "raw")).collect()
     assert {r.file_name: (r.length, r.sha256) for r in rows} == {n: (len(c), hashlib.sha256(c).hexdigest()) for n, c in contents.items()}
     assert all((tmp_path / "raw" / n).read_bytes() == c for n, c in contents.items())
+
+
+def test_reports_share_labs_that_are_parsed_once():
+    made = {**lake._reports(), **lake._charts()}
+    assert all(lake.READINGS in made[name][0] for name in ("lab_statistics", "anomaly_flags", "chart_lab_histogram"))
