@@ -77,3 +77,11 @@ def test_counts_from_written_clean_table_match(spark):
 
     df = spark.createDataFrame([(1, None), (1, None), (1, "unknown"), (2, "x")], "id int, v string")
     assert quality_counts_from(df, clean(df)).first().asDict() == quality_counts(df).first().asDict()
+
+
+def test_copies_known_by_their_id_go_before_cells_are_filled(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (2, "a")], "id long, note string")
+    found = clean(df, ("id",))
+    assert sorted(map(tuple, found.collect())) == [(1, "unknown"), (2, "a")]
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.index("unknown") < plan.index("Deduplicate")
