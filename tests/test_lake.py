@@ -10,6 +10,7 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import functions as F
 
 from clinilake.plans import manifest
+from clinilake.plans import lake as lake_plans
 from clinilake.plans.lake import LAKE_INPUTS, build_lake, table_counts
 from clinilake.plans.manifest import archive_files, read_manifest, write_manifest
 from clinilake.sources.files import load_datasets, scan_csv, scan_json, scan_keyed_json, scan_partitioned
@@ -174,5 +175,5 @@ def test_large_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
 
 
 def test_reports_share_labs_that_are_parsed_once():
-    made = {**lake._reports(), **lake._charts()}
-    assert all(lake.READINGS in made[name][0] for name in ("lab_statistics", "anomaly_flags", "chart_lab_histogram"))
+    made = {**lake_plans._reports(), **lake_plans._charts()}
+    assert all(lake_plans.READINGS in made[name][0] for name in ("lab_statistics", "anomaly_flags", "chart_lab_histogram"))
