@@ -7,6 +7,7 @@ import json
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from clinilake.plans import manifest
@@ -23,6 +24,35 @@ def test_csv_tokens_quotes_and_line_breaks(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, 'a, "quoted"\nline', None), (2, " kept ", None), (3, None, "pending")]
 
 
+@pytest.mark.parametrize(
+    "odd,end,in_parts",
+    [
+        ('"a, ""quoted"" word"', "\n", True),
+        ('"a, ""quoted"" word"', "\r\n", True),
+        ("5\" tube", "\n", False),
+        ('"two\nlines"', "\n", False),
+        ('"two\n\n""quoted"", lines"', "\r\n", False),
+        ("carriage\rreturn", "\n", False),
+        ("last\r", "\n", False),
+        ("last\n   ", "\n", False),
+    ],
+)
+def test_large_csv_files_are_read_in_parts_unless_records_span_lines(spark, tmp_path, odd, end, in_parts):
+    p = tmp_path / "labs.csv"
+    lines = ["id,comment", *(f'{i},"comment, {i}"' for i in range(500)), f"500,{odd}", *(f"{i},{i}" for i in range(501, 900))]
+    p.write_bytes((end.join(lines) + end).encode())
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        whole = scan_csv(spark, str(p), schema="id string, comment string")
+        large = scan_csv(spark, str(p), schema="id string, comment string", whole_file_bytes=2000)
+        assert whole.rdd.getNumPartitions() == 1
+        assert (large.rdd.getNumPartitions() > 1) == in_parts
+        assert large.collect() == whole.collect() and whole.count() >= 900
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+
+
 def test_json_array_document(spark, tmp_path):
     p = tmp_path / "beta.json"
     p.write_text('[\n {"id": "P1", "name": {"given": "Ã…sa", "family": null}},\n {"id": null, "name": null}\n]\n')
